@@ -20,6 +20,7 @@ from ledgerlens.operators.cleaning import (
 )
 from ledgerlens.operators.joins import attach_payment_links, distinct_sessions, match_sessions
 from ledgerlens.operators.validate import require_columns, validate_non_empty
+from ledgerlens.plans.sql_text import TRANSACTIONS_CTE
 from ledgerlens.sources.exports import ROW_POS, read_export
 from ledgerlens.sources.tables import write_table
 
@@ -126,7 +127,7 @@ def transaction_columns(df: DataFrame) -> DataFrame:
 def build_transaction_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join cleaned payments to link names and matching checkout sessions, add
     outward postcode and class day, time and type; write and return the table."""
-    return write_table(transaction_columns(transaction_rows(spark, data_dir)), "transactions")
+    return write_table(transaction_columns(transaction_rows(spark, data_dir)), "transactions", scope=data_dir)
 
 
 def load_primary_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,10 +145,17 @@ def load_primary_exports(spark: SparkSession, data_dir: str) -> DataFrame:
         pruned, _ = drop_empty_and_zero_columns(df, protect=PROTECTED_COLUMNS[name])
         validate_non_empty(pruned, name)
         cleaned[name] = pruned
-    written = {name: write_table(df, f"clean_{name}") for name, df in cleaned.items()}
+    written = {name: write_table(df, f"clean_{name}", scope=data_dir) for name, df in cleaned.items()}
     out = written["payments"]
     wanted = [
         "id", "created_date_utc", "amount", "amount_refunded", "customer_email", "customer_name",
         "client_id", "customer_id", "card_address_zip", "payment_link_id", "line_item_summary",
     ]
     return out.select(*[q(c) for c in wanted if c in out.columns])
+
+
+# The transaction dataset, stated in SQL.
+BUILD_TRANSACTION_DATASET_SQL = f"""WITH {TRANSACTIONS_CTE}
+SELECT id, client_id, payment_link_id, link_name, session_created, created_at, amount, amount_refunded,
+       customer_id, postcode, class_day, class_time, class_type
+FROM transactions"""

@@ -20,7 +20,14 @@ from ledgerlens.operators.retention import (
 )
 from ledgerlens.operators.stats import chi_square_test, contingency_counts
 from ledgerlens.plans.primary import build_transactions, load_clean_tables, transaction_rows
-from ledgerlens.plans.sql_text import TRANSACTIONS_CTE, summary_select
+from ledgerlens.plans.sql_text import (
+    CLEAN_PAYMENTS_CTE,
+    SESSIONS_CTE,
+    TRANSACTIONS_CTE,
+    class_features_select,
+    postcode_stripped_sql,
+    summary_select,
+)
 from ledgerlens.sources.tables import write_table
 
 
@@ -32,7 +39,7 @@ def client_summary_frame(spark: SparkSession, data_dir: str, **options) -> DataF
 def client_retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client and outward postcode: payments, first and last payment, refunds,
     spend, lifetime in months, outcome and missed-payment flag; written as ``client_summary``."""
-    return write_table(client_summary_frame(spark, data_dir), "client_summary")
+    return write_table(client_summary_frame(spark, data_dir), "client_summary", scope=data_dir)
 
 
 def client_summary_inward_stripped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +121,43 @@ __all__ = ["SUMMARY_COLUMNS"]
 
 # The client summary, stated in SQL.
 CLIENT_RETENTION_SUMMARY_SQL = f"WITH {TRANSACTIONS_CTE}\n{summary_select('transactions')}"
+
+CLIENT_SUMMARY_ONE_SESSION_SQL = f"WITH {CLEAN_PAYMENTS_CTE}\n{summary_select('clean_payments')}"
+
+CLIENT_SUMMARY_INWARD_STRIPPED_SQL = f"""WITH {CLEAN_PAYMENTS_CTE},{SESSIONS_CTE},
+restated AS (
+  SELECT p.* REPLACE ({postcode_stripped_sql('card_address_zip')} AS postcode), s.session_created
+  FROM clean_payments p
+  LEFT JOIN sessions s ON p.payment_link_id IS NOT DISTINCT FROM s.payment_link_id
+                      AND p.client_id IS NOT DISTINCT FROM s.client_id)
+{summary_select('restated')}"""
+
+CLIENT_CLASS_FEATURES_SQL = f"WITH {TRANSACTIONS_CTE}\n{class_features_select('transactions')}"
+
+BUILD_MODEL_DATASET_SQL = f"""WITH {TRANSACTIONS_CTE},
+summary AS ({summary_select('transactions')}),
+features AS ({class_features_select('transactions')})
+SELECT s.*, f.monthly_payment, f.class_day, f.class_time, f.class_type
+FROM summary s LEFT JOIN features f ON s.client_id = f.client_id"""
+
+_SUMMARY = f"WITH {TRANSACTIONS_CTE},\nsummary AS ({summary_select('transactions')})"
+
+CHURN_BY_POSTCODE_SQL = f"""{_SUMMARY}
+SELECT postcode, count(*) FILTER (WHERE outcome = 'Active')::BIGINT AS active,
+       count(*) FILTER (WHERE outcome = 'Cancelled')::BIGINT AS cancelled,
+       count(*) FILTER (WHERE outcome = 'Refunded')::BIGINT AS refunded
+FROM summary GROUP BY postcode"""
+
+REPEAT_CUSTOMER_GEOGRAPHY_SQL = f"""{_SUMMARY}
+SELECT postcode, avg(payments_count) AS mean_payments_count, count(*)::BIGINT AS clients,
+       row_number() OVER (ORDER BY avg(payments_count) DESC, postcode)::INTEGER AS rank
+FROM summary GROUP BY postcode"""
+
+LIFETIME_VS_SPEND_SQL = f"""{_SUMMARY}
+SELECT client_id, postcode, lifetime_months, total_amount_paid FROM summary
+WHERE payments_count > 0 AND lifetime_months > 0 AND total_amount_paid > 0"""
+
+POSTCODE_MISSED_CONTINGENCY_SQL = f"""{_SUMMARY}
+SELECT postcode, count(*) FILTER (WHERE missed_payment = 0)::BIGINT AS not_missed,
+       count(*) FILTER (WHERE missed_payment = 1)::BIGINT AS missed
+FROM summary GROUP BY postcode"""

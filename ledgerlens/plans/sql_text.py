@@ -136,3 +136,31 @@ def summary_select(source: str) -> str:
   FROM {source}
   WHERE client_id IS NOT NULL AND postcode IS NOT NULL
   GROUP BY client_id, postcode"""
+
+
+def class_features_select(source: str) -> str:
+    """Per-client median amount and first non-null class attributes by export position."""
+    return f"""
+  SELECT client_id, median(amount::DOUBLE) AS monthly_payment,
+         arg_min(class_day, pos) FILTER (WHERE class_day IS NOT NULL) AS class_day,
+         arg_min(class_time, pos) FILTER (WHERE class_time IS NOT NULL) AS class_time,
+         arg_min(class_type, pos) FILTER (WHERE class_type IS NOT NULL) AS class_type
+  FROM {source}
+  GROUP BY client_id"""
+
+
+# Payments with the processor customer id and checkout class text cleaned.
+BLANK_CLEANED_CTE = f"""
+payments_pos AS (SELECT row_number() OVER () AS pos, * FROM payments),
+blank_cleaned AS (
+  SELECT pos, id, amount, card_address_zip, created_date_utc,
+         {blank_sql('customer_id')} AS customer_id,
+         {blank_sql('checkout_line_item_summary')} AS checkout_summary
+  FROM payments_pos),
+first_summary AS (
+  SELECT customer_id, arg_min(checkout_summary, pos) AS first_summary
+  FROM blank_cleaned WHERE customer_id IS NOT NULL AND checkout_summary IS NOT NULL
+  GROUP BY customer_id),
+filled AS (
+  SELECT b.*, coalesce(b.checkout_summary, f.first_summary) AS filled_summary
+  FROM blank_cleaned b LEFT JOIN first_summary f ON b.customer_id = f.customer_id)"""

@@ -15,6 +15,8 @@ shared folder every executor can reach).
 
 from __future__ import annotations
 
+import hashlib
+import re
 import time
 import uuid
 
@@ -70,28 +72,52 @@ def _versions(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(names)
 
 
-def table_dir(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/{name}"
+def dataset_scope(data_dir: str) -> str:
+    """Folder name that keeps tables derived from different export folders apart."""
+    base = re.sub(r"[^A-Za-z0-9._-]+", "_", data_dir.rstrip("/").rsplit("/", 1)[-1]) or "data"
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    return f"{base}-{digest}"
 
 
-def latest_table_path(spark: SparkSession, name: str) -> str | None:
+def table_dir(spark: SparkSession, name: str, scope: str | None = None) -> str:
+    prefix = f"{output_root(spark)}/{dataset_scope(scope)}" if scope else output_root(spark)
+    return f"{prefix}/{name}"
+
+
+def latest_table_path(spark: SparkSession, name: str, scope: str | None = None) -> str | None:
     """Path of the newest complete version of table ``name``, or ``None``."""
-    versions = _versions(spark, table_dir(spark, name))
-    return f"{table_dir(spark, name)}/{versions[-1]}" if versions else None
+    folder = table_dir(spark, name, scope)
+    versions = _versions(spark, folder)
+    return f"{folder}/{versions[-1]}" if versions else None
 
 
-def latest_table(spark: SparkSession, name: str) -> DataFrame | None:
+def latest_table(spark: SparkSession, name: str, scope: str | None = None) -> DataFrame | None:
     """The newest complete version of table ``name``, or ``None`` if never written."""
-    path = latest_table_path(spark, name)
+    path = latest_table_path(spark, name, scope)
     return spark.read.parquet(path) if path else None
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder, cutting its lineage.
+
+    Used where a result feeds several later actions, so the plan behind it
+    runs once and a lost executor does not force a recomputation from the
+    exports.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def write_table(
-    df: DataFrame, name: str, *, partition_by: list[str] | None = None
+    df: DataFrame, name: str, *, scope: str | None = None, partition_by: list[str] | None = None
 ) -> DataFrame:
-    """Write ``df`` as a new version of table ``name`` and return it read back."""
+    """Write ``df`` as a new version of table ``name`` and return it read back.
+
+    ``scope`` is the export folder the table derives from, so tables built
+    from different exports never mix.
+    """
     spark = df.sparkSession
-    path = f"{table_dir(spark, name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_dir(spark, name, scope)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
