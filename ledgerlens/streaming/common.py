@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.sources.exports import export_path
-from ledgerlens.sources.tables import checkpoint_root, dataset_scope, latest_table, write_table
+from ledgerlens.sources.tables import latest_table, table_dir, write_table
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def checkpoint_location(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{checkpoint_root(spark)}/ledgerlens-streams/{dataset_scope(data_dir)}/{name}"
+    """Stream progress for result table ``name``, kept beside the table itself.
+
+    Progress and result must stay together: a checkpoint that says a file
+    was processed is only right if the table holding that file's effect is
+    the one being read.
+    """
+    return f"{table_dir(spark, name, data_dir)}/_progress"
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
