@@ -173,8 +173,15 @@ def fit_forest(
     max_depth: int = FOREST_MAX_DEPTH,
     seed: int = RANDOM_STATE,
     max_bins: int = 128,
+    max_memory_mb: int = 2048,
 ) -> RandomForestClassificationModel:
-    """Random forest: Gini impurity, bootstrap samples, sqrt(features) per split, deep trees."""
+    """Random forest: Gini impurity, bootstrap samples, sqrt(features) per split, deep trees.
+
+    Deep trees are grown level by level; ``max_memory_mb`` bounds the split
+    statistics gathered per pass over the data, so a larger budget grows more
+    nodes per pass and needs fewer passes.  Caching each row's node id saves
+    re-walking the trees on every pass.  Neither changes the fitted model.
+    """
     rf = RandomForestClassifier(
         featuresCol=FEATURES,
         labelCol="label",
@@ -185,6 +192,9 @@ def fit_forest(
         bootstrap=True,
         subsamplingRate=1.0,
         maxBins=max_bins,
+        maxMemoryInMB=max_memory_mb,
+        cacheNodeIds=True,
+        checkpointInterval=10,
         seed=seed,
     )
     return rf.fit(train)
