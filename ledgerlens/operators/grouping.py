@@ -36,6 +36,17 @@ def first_per_key(df: DataFrame, key: str, value: str, order: Column | None = No
     )
 
 
+def spread_null_key(key: Column, salt: Column) -> Column:
+    """A join key equal to ``key``, with null keys replaced by distinct salted values.
+
+    Rows whose key is null can never match, but a hash partitioner would
+    still send all of them to one task.  Giving each a different stand-in
+    value spreads them over all partitions; the join condition must also
+    require the original key to be non-null so a stand-in can never match.
+    """
+    return F.coalesce(key, F.concat(F.lit("\u0000null:"), salt.cast("string")))
+
+
 def propagate_first_non_null_by_group(
     df: DataFrame, group_col: str, target_col: str, order: Column | None = None
 ) -> DataFrame:
@@ -44,15 +55,19 @@ def propagate_first_non_null_by_group(
     Rows before the group's first value are filled too (this is not a forward
     fill).  Existing values are kept and rows with a null group are neither
     filled nor used.  The lookup has one row per group and is joined back on
-    the group; the null-group rows, which can be a large share of the table,
-    match nothing, and adaptive skew handling splits their partition.
+    the group.  Null-group rows, which can be a large share of the table
+    (guest checkouts), are spread over all partitions by a salted stand-in
+    key instead of landing in one task.
     """
     lookup = first_per_key(df, group_col, target_col, order).select(
         q(group_col).alias("_fill_key"), q(target_col).alias("_fill_value")
     )
-    joined = df.join(lookup, q(group_col) == F.col("_fill_key"), "left")
+    salt = F.xxhash64(F.col(ROW_POS)) if ROW_POS in df.columns else F.monotonically_increasing_id()
+    keyed = df.withColumn("_join_key", spread_null_key(q(group_col), salt))
+    cond = (F.col("_join_key") == F.col("_fill_key")) & q(group_col).isNotNull()
+    joined = keyed.join(lookup, cond, "left")
     return joined.withColumn(target_col, F.coalesce(q(target_col), F.col("_fill_value"))).drop(
-        "_fill_key", "_fill_value"
+        "_fill_key", "_fill_value", "_join_key"
     )
 
 

@@ -125,3 +125,32 @@ def test_csv_quoting_and_null_tokens(spark, scratch_dir):
     typed = read_csv_export(spark, path, schema=T.StructType([T.StructField("amount", T.DecimalType(18, 2))]))
     amounts = {r["id"]: r["amount"] for r in typed.collect()}
     assert float(amounts["1"]) == 12.5 and amounts["99"] is None
+
+
+def test_export_column_decisions(spark, sf001):
+    from ledgerlens.plans import exports
+
+    dropped = [r["column"] for r in exports.drop_empty_zero_columns(spark, sf001).collect() if not r["kept"]]
+    assert dropped == ["shipping_name", "application_fee"]
+
+
+def test_approx_median_rank_rule(spark, sf001):
+    import math
+    from collections import defaultdict
+
+    from ledgerlens.plans import unified
+
+    got = {r[0]: (r[1], r[2]) for r in unified.approx_client_median_payment(spark, sf001).collect()}
+    raw = spark.read.parquet(f"{sf001}/payments.parquet").select("customer_id", "amount").collect()
+    groups = defaultdict(list)
+    for cid, amount in raw:
+        t = cid.strip() if cid is not None else None
+        groups[None if t in (None, "", "nan", "None") else t].append(float(amount))
+    assert set(groups) == set(got)
+    for cid, values in groups.items():
+        values.sort()
+        n, mid = len(values), math.ceil(len(values) / 2)
+        count, median = got[cid]
+        ranks = [i + 1 for i, v in enumerate(values) if v == median]
+        assert count == n
+        assert any(abs(r - mid) <= max(1, 0.01 * n) for r in ranks)

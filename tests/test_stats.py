@@ -103,3 +103,26 @@ def test_chi2_survival_at_critical_values(dof, critical):
     assert chi2_survival(critical, dof) == pytest.approx(0.05, abs=1e-6)
     assert chi2_survival(0.0, dof) == 1.0
     assert math.isclose(chi2_survival(1000.0, dof), 0.0, abs_tol=1e-12)
+
+
+def test_customer_correlation_matches_pandas(spark, sf001):
+    import pandas as pd
+
+    from ledgerlens.plans import unified
+
+    rollup = unified.client_level_frame(spark, sf001).toPandas()
+    numeric = ["payments_count", "lifetime_months", "total_amount_paid", "monthly_payment"]
+    frame = rollup[numeric].astype(float)
+    for c in ["postcode_outward", "class_day", "class_time", "class_type"]:
+        values = sorted(rollup[c].dropna().unique(), key=lambda s: s.encode("utf-8"))
+        for v in values[1:]:
+            frame[f"{c}_{v}"] = (rollup[c] == v).astype(float)
+    want = frame.corr(method="pearson", min_periods=2)
+    got = unified.unified_correlation_matrix(spark, sf001).collect()
+    assert len(got) == want.size
+    for r in got:
+        w = want.loc[r["row_feature"], r["col_feature"]]
+        if pd.isna(w):
+            assert r["correlation"] is None
+        else:
+            assert r["correlation"] == pytest.approx(w, abs=1e-9)
