@@ -55,9 +55,11 @@ def refreshed_client_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Starting from the written summary of the payments export, only clients
     touched by the merge are recomputed: the clients of refreshed ids (their
     old and new spellings) and of ids the merge de-duplicates.  Their rows
-    are replaced; every other client keeps its written rows.  The result
-    equals a full recomputation over the merged table and is written as
-    ``client_summary_refreshed``.
+    are replaced; every other client keeps its written rows, which are the
+    same before and after the merge.  The result equals a full recomputation
+    over the merged table and is written as the new version of
+    ``client_summary``; running it again with the same refresh changes
+    nothing.
     """
     raw = strip_columns(read_export(spark, data_dir, "payments"))
     refresh = strip_columns(read_export(spark, data_dir, "payment_refresh"))
@@ -77,7 +79,7 @@ def refreshed_client_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     recomputed = _summary_for(recompute_payments, spark, data_dir)
     kept = old_summary.join(affected, "client_id", "left_anti")
     updated = kept.unionByName(recomputed.select(*old_summary.columns))
-    return write_table(updated, "client_summary_refreshed", scope=data_dir)
+    return write_table(updated, "client_summary", scope=data_dir)
 
 
 def full_refreshed_summary(spark: SparkSession, data_dir: str) -> DataFrame:

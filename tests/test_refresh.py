@@ -23,3 +23,5 @@ def test_incremental_summary_equals_full_recomputation(spark, odd):
     incremental = refresh.refreshed_client_summary(spark, odd)
     full = refresh.full_refreshed_summary(spark, odd)
     assert _rows(incremental) == _rows(full.select(*incremental.columns))
+    again = refresh.refreshed_client_summary(spark, odd)
+    assert _rows(again) == _rows(incremental)
