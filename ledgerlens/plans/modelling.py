@@ -44,7 +44,11 @@ class ModelInputs:
 
 def model_inputs(spark: SparkSession, data_dir: str) -> ModelInputs:
     """Model rows (materialised once), vocabulary taken over all rows before any split."""
-    rows = materialize(model_dataset_frame(spark, data_dir))
+    return inputs_from_rows(materialize(model_dataset_frame(spark, data_dir)))
+
+
+def inputs_from_rows(rows: DataFrame) -> ModelInputs:
+    """Encoding of already materialised model dataset rows."""
     vocab = category_vocabulary(rows, CATEGORICAL_FEATURES)
     indicators = indicator_features(vocab, CATEGORICAL_FEATURES)
     complete = F.lit(True)
@@ -101,7 +105,11 @@ class TrainedModels:
 
 def train_models(spark: SparkSession, data_dir: str, *, forest: bool = True) -> TrainedModels:
     """Split, then fit both models on the training rows (persisted once)."""
-    inputs = model_inputs(spark, data_dir)
+    return train_from_inputs(model_inputs(spark, data_dir), forest=forest)
+
+
+def train_from_inputs(inputs: ModelInputs, *, forest: bool = True) -> TrainedModels:
+    """Split the encoded model rows and fit both models on the training rows."""
     split = materialize(split_frame(inputs))
     data = assemble_features(split, NUMERIC_FEATURES, inputs.indicators, LABEL)
     train = data.where(~F.col("is_test")).persist()

@@ -12,10 +12,14 @@ from ledgerlens.operators.models import classification_report, score
 from ledgerlens.operators.retention import build_client_summary, build_model_dataset, client_class_features
 from ledgerlens.operators.stats import chi_square_test
 from ledgerlens.operators.validate import quality_profile
-from ledgerlens.plans.modelling import KEYS, train_models
-from ledgerlens.plans.primary import build_transactions, load_primary_exports, transaction_columns
-from ledgerlens.plans.unified import correlation_frame, load_unified_payments, client_level_unified
-from ledgerlens.plans.primary import load_clean_tables
+from ledgerlens.plans.modelling import KEYS, inputs_from_rows, train_from_inputs
+from ledgerlens.plans.primary import (
+    build_transactions,
+    load_clean_tables,
+    load_primary_exports,
+    transaction_columns,
+)
+from ledgerlens.plans.unified import client_level_unified, correlation_from, load_unified_payments
 from ledgerlens.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -44,14 +48,15 @@ def analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     model_df = write_table(build_model_dataset(summary, client_class_features(rows)), "model_dataset", scope=data_dir)
     stages.append(("model_dataset", model_df))
 
-    models = train_models(spark, data_dir)
+    models = train_from_inputs(inputs_from_rows(model_df))
     scored = score(models.test, models.logistic, models.forest, KEYS, LABEL)
     report = classification_report(scored, LABEL, {"logistic": "lr_prediction", "random_forest": "rf_prediction"})
     stages.append(("classification_report", report))
 
     stages.append(("unified_payments", load_unified_payments(spark, data_dir)))
-    stages.append(("client_level_unified", client_level_unified(spark, data_dir)))
-    stages.append(("correlation_matrix", correlation_frame(spark, data_dir)))
+    rollup = client_level_unified(spark, data_dir)
+    stages.append(("client_level_unified", rollup))
+    stages.append(("correlation_matrix", correlation_from(rollup)))
     stages.append(("chi_square", chi_square_test(summary, "postcode", LABEL)))
 
     profile = quality_profile(transaction_columns(rows))

@@ -100,7 +100,11 @@ def approx_client_median_payment(spark: SparkSession, data_dir: str) -> DataFram
 
 def correlation_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form customer-level correlation matrix with feature positions."""
-    rollup = materialize(client_level_frame(spark, data_dir))
+    return correlation_from(materialize(client_level_frame(spark, data_dir)))
+
+
+def correlation_from(rollup: DataFrame) -> DataFrame:
+    """Correlation matrix of an already materialised customer-level rollup."""
     vocab = category_vocabulary(rollup, UNIFIED_CATEGORICAL_FEATURES)
     indicators = indicator_features(vocab, UNIFIED_CATEGORICAL_FEATURES)
     return correlation_matrix(rollup, UNIFIED_NUMERIC_FEATURES, indicators)
