@@ -7,9 +7,7 @@ the shuffle instead of being gathered into one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import q
@@ -71,46 +69,12 @@ def propagate_first_non_null_by_group(
     )
 
 
-def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str) -> DataFrame:
-    """Exact median of ``value_col`` per group (mean of the two middle values).
+def median_of(value: Column) -> Column:
+    """Aggregate: exact median (mean of the two middle values for an even count).
 
-    The rows are first reduced to a histogram of (group, value, count), which
-    partial aggregation shrinks on the map side; the median is then read off
-    the running count per group.  A group with very many rows costs only as
-    much as its number of distinct values, which for amounts of money is
-    small.  Null values are ignored; a group without values gets null.
-    Null group keys form their own group.
+    Spark's exact percentile keeps one count per distinct value in its
+    buffer and merges partial buffers, so a group with very many rows costs
+    only as much as its number of distinct values, which for amounts of money
+    is small.  Nulls are ignored; a group without values gets null.
     """
-    keys = [q(c).alias(c) for c in group_cols]
-    hist = (
-        df.where(q(value_col).isNotNull())
-        .groupBy(*keys, q(value_col).alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    by_group = Window.partitionBy(*[F.col(c) for c in group_cols])
-    running = by_group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("_cum", F.sum("_n").over(running)).withColumn(
-        "_total", F.sum("_n").over(by_group)
-    )
-    lo_rank = F.floor((F.col("_total") + 1) / 2)
-    hi_rank = F.floor(F.col("_total") / 2) + 1
-    med = hist.groupBy(*[F.col(c) for c in group_cols]).agg(
-        F.min(F.when(F.col("_cum") >= lo_rank, F.col("_v"))).alias("_lo"),
-        F.min(F.when(F.col("_cum") >= hi_rank, F.col("_v"))).alias("_hi"),
-    )
-    return med.select(
-        *[F.col(c) for c in group_cols],
-        ((F.col("_lo").cast("double") + F.col("_hi").cast("double")) / 2).alias(out_col),
-    )
-
-
-def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join two per-group tables on ``keys`` where null keys match each other."""
-    renamed = right.select(
-        *[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys]
-    )
-    cond = None
-    for k in keys:
-        part = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = part if cond is None else cond & part
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+    return F.median(value).cast("double")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import lifetime_months
 from ledgerlens.operators.cleaning import q
-from ledgerlens.operators.grouping import exact_median, first_non_null, join_on_keys
+from ledgerlens.operators.grouping import first_non_null, median_of
 from ledgerlens.operators.validate import require_columns
 
 SUMMARY_COLUMNS = [
@@ -103,15 +103,10 @@ def client_class_features(
     so day, time and type may come from different payments.
     """
     present = [c for c in class_columns if c in transactions.columns]
-    firsts = transactions.groupBy(q(client_col).alias("client_id")).agg(
-        *[first_non_null(q(c)).alias(c) for c in present]
-    )
-    median = exact_median(
-        transactions.select(q(client_col).alias("client_id"), q(amount_col)),
-        ["client_id"], amount_col, "monthly_payment",
+    return transactions.groupBy(q(client_col).alias("client_id")).agg(
+        median_of(q(amount_col)).alias("monthly_payment"),
+        *[first_non_null(q(c)).alias(c) for c in present],
     )
-    out = join_on_keys(median, firsts, ["client_id"], how="full")
-    return out.select("client_id", "monthly_payment", *present)
 
 
 def build_model_dataset(summary: DataFrame, features: DataFrame) -> DataFrame:
@@ -136,11 +131,10 @@ def build_customer_rollup(
         F.min(q(created_col)).alias("first_payment"),
         F.max(q(created_col)).alias("last_payment"),
         F.coalesce(F.sum(q(amount_col)), F.lit(0)).cast("double").alias("total_amount_paid"),
+        median_of(q(amount_col)).alias("monthly_payment"),
         *[first_non_null(q(c)).alias(c) for c in present],
     )
-    median = exact_median(unified.select(q(key).alias(key), q(amount_col)), [key], amount_col, "monthly_payment")
-    out = join_on_keys(grouped, median, [key], how="left")
-    return out.select(
+    return grouped.select(
         key, "payments_count", "first_payment", "last_payment", "total_amount_paid",
         "monthly_payment", *present,
         lifetime_months("first_payment", "last_payment").alias("lifetime_months"),

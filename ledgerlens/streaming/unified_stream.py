@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import lifetime_months, parse_iso_timestamp
 from ledgerlens.functions.text import blank_to_null, class_day, class_time, class_type, outward_postcode
 from ledgerlens.operators.cleaning import strip_columns
+from ledgerlens.operators.grouping import median_of
 from ledgerlens.sources.exports import PAYMENTS_SCHEMA, row_position
 from ledgerlens.streaming.common import (
     checkpoint_location,
@@ -62,7 +63,7 @@ def unified_aggregates(payments: DataFrame) -> DataFrame:
         F.min("_created").alias("first_payment"),
         F.max("_created").alias("last_payment"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("total_amount_paid"),
-        F.median("amount").cast("double").alias("monthly_payment"),
+        median_of(F.col("amount")).alias("monthly_payment"),
         _first(F.col("_postcode")).alias("_first_postcode"),
         _first(F.col("_summary")).alias("_first_summary"),
         F.min(F.when(F.col("_summary").isNull(), F.col("_pos"))).alias("_first_blank"),

@@ -12,7 +12,7 @@ from ledgerlens.operators.cleaning import (
     normalize_blank_strings,
     strip_columns,
 )
-from ledgerlens.operators.grouping import exact_median, first_per_key, propagate_first_non_null_by_group
+from ledgerlens.operators.grouping import first_per_key, median_of, propagate_first_non_null_by_group
 from ledgerlens.operators.validate import (
     DataValidationError,
     duplicate_key_surplus,
@@ -69,8 +69,8 @@ def test_group_fill_is_not_forward_fill(spark):
 def test_exact_median_even_and_null_group(spark):
     rows = [("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 10.0), (None, 5.0), (None, None), ("b", None)]
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {r["k"]: r["m"] for r in exact_median(df, ["k"], "v", "m").collect()}
-    assert got == {"a": 2.5, None: 5.0}
+    got = {r["k"]: r["m"] for r in df.groupBy("k").agg(median_of(F.col("v")).alias("m")).collect()}
+    assert got == {"a": 2.5, None: 5.0, "b": None}
 
 
 def test_duplicate_key_surplus_nulls_equal(spark):

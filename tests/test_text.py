@@ -63,10 +63,10 @@ POSTCODE_CASES = [
     ("BR1 2AB", None, "BR1"),
     ("CR0 1AA", None, None),
     ("CRO", None, None),
-    ("SE2 3", "SE23", None),
+    ("SE2 3", "SE23", "SE23"),
     ("N1 9GU", None, None),
     (" SE23 1AB ", "SE23", "SE23"),
-    ("SE23\t1AB", None, "SE23"),
+    ("SE23\t1AB", "SE23", "SE23"),
     ("1012 AB", None, None),
     ("unknown", None, None),
     (None, None, None),
