@@ -115,18 +115,46 @@ def row_position() -> Column:
     )
 
 
+def csv_row_position() -> Column:
+    """Position of a CSV row: (source file, block start, increasing id).
+
+    Multi-line CSV files are read whole, one task per file, so the
+    increasing id follows the order of the rows in the file.
+    """
+    return F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    matches = fs.globStatus(jpath)
+    return matches is not None and len(matches) > 0
+
+
 def read_export(
     spark: SparkSession, data_dir: str, name: str, *, with_position: bool = False
 ) -> DataFrame:
-    """Read export ``name`` (Parquet) from ``data_dir``.
+    """Read export ``name`` from ``data_dir``: ``<name>.parquet``, else ``<name>.csv``.
 
-    With ``with_position`` the rows carry ``_row_pos``; it is taken from the
-    scan's metadata, so it must be added here, before any other operator.
+    Either may be a single file or a folder of files.  CSV exports are read
+    as text and typed with the export's declared schema (see
+    :func:`read_csv_export`).  With ``with_position`` the rows carry
+    ``_row_pos``; it is taken from the scan's metadata, so it is added here,
+    before any other operator.
     """
-    df = spark.read.parquet(export_path(data_dir, name))
-    if with_position:
-        df = df.withColumn(ROW_POS, row_position())
-    return df
+    path = export_path(data_dir, name)
+    if _exists(spark, path):
+        df = spark.read.parquet(path)
+        return df.withColumn(ROW_POS, row_position()) if with_position else df
+    csv_path = f"{data_dir.rstrip('/')}/{name}.csv"
+    if not _exists(spark, csv_path):
+        raise FileNotFoundError(f"no {name} export (.parquet or .csv) in {data_dir}")
+    return read_csv_export(spark, csv_path, EXPORT_SCHEMAS.get(name), with_position=with_position)
 
 
 def read_csv_export(
@@ -135,6 +163,7 @@ def read_csv_export(
     schema: T.StructType | None = None,
     *,
     multiline: bool = True,
+    with_position: bool = False,
 ) -> DataFrame:
     """Read a headed CSV export as text, null its missing-value tokens and cast.
 
@@ -144,6 +173,8 @@ def read_csv_export(
     null tokens are removed, and then columns named in ``schema`` are cast
     with ``try_cast`` (bad values become null rather than failing the job).
     Date columns of the payments exports stay text; see :func:`typed_export`.
+    With ``with_position`` the rows carry ``_row_pos`` (see
+    :func:`csv_row_position`; it needs ``multiline``).
     """
     raw = (
         spark.read.option("header", True)
@@ -152,16 +183,23 @@ def read_csv_export(
         .option("inferSchema", False)
         .csv(path)
     )
-    raw = raw.toDF(*[c.strip() for c in raw.columns])
+    names = list(raw.columns)
+    extra = [csv_row_position().alias(ROW_POS)] if with_position else []
+    raw = raw.select(*[F.col(f"`{c}`").alias(c.strip()) for c in names], *extra)
     nulled = raw.select(
-        *[F.when(~F.col(f"`{c}`").isin(list(NULL_TOKENS)), F.col(f"`{c}`")).alias(c) for c in raw.columns]
+        *[
+            F.when(~F.col(f"`{c}`").isin(list(NULL_TOKENS)), F.col(f"`{c}`")).alias(c)
+            for c in raw.columns
+            if c != ROW_POS
+        ],
+        *([F.col(ROW_POS)] if with_position else []),
     )
     if schema is None:
         return nulled
     types = {f.name: f.dataType for f in schema.fields}
     return nulled.select(
         *[
-            (F.col(f"`{c}`").try_cast(types[c]) if c in types else F.col(f"`{c}`")).alias(c)
+            (F.col(f"`{c}`").try_cast(types[c]) if c in types and c != ROW_POS else F.col(f"`{c}`")).alias(c)
             for c in nulled.columns
         ]
     )
