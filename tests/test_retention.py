@@ -17,7 +17,7 @@ def _summary(spark, rows, schema=TX_SCHEMA):
     return {(r["client_id"], r["postcode"]): r for r in out.collect()}
 
 
-def test_reference_summary(spark):
+def test_summary_for_repeat_and_refunded_clients(spark):
     # Made-up clients for the test.
     rows = [
         ("a@example.com", "SE23", dt.datetime(2024, 1, 1), 100, 0, "1"),
