@@ -44,3 +44,10 @@ def test_same_result_after_repartition(spark, sf0001):
     base = build_client_summary(primary.build_transactions(payments, checkout, links))
     shuffled = build_client_summary(primary.build_transactions(payments.repartition(7), checkout.repartition(3), links))
     assert sorted(map(tuple, base.collect())) == sorted(map(tuple, shuffled.collect()))
+
+
+def test_job_registry_names_every_job():
+    from ledgerlens.jobs import JOBS
+
+    assert len(JOBS) == 61
+    assert all(callable(f) for f in JOBS.values())
