@@ -9,8 +9,10 @@ query may still be reading, and an interrupted write leaves the previous
 version in place.
 
 The output root is the session setting ``ledgerlens.output.dir`` when given,
-otherwise ``ledgerlens`` under the cluster's ``spark.checkpoint.dir`` (a
-shared folder every executor can reach).
+otherwise ``ledgerlens-<library version>`` under the cluster's
+``spark.checkpoint.dir`` (a shared folder every executor can reach).  Keying
+the default folder by version keeps results, stream progress and the base
+tables of incremental jobs from being mixed across library versions.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens import __version__
+
 OUTPUT_DIR_SETTING = "ledgerlens.output.dir"
 
 
@@ -49,7 +53,7 @@ def output_root(spark: SparkSession) -> str:
     explicit = _setting(spark, OUTPUT_DIR_SETTING)
     if explicit:
         return explicit.rstrip("/")
-    return checkpoint_root(spark) + "/ledgerlens"
+    return f"{checkpoint_root(spark)}/ledgerlens-{__version__}"
 
 
 def _fs(spark: SparkSession, path: str):
