@@ -21,6 +21,7 @@ from ledgerlens.operators.cleaning import q
 from ledgerlens.operators.stats import Indicator, indicator_value
 
 FEATURES = "features"
+ROWS_PER_TRAINING_PARTITION = 100_000
 
 
 def feature_names(numeric: Sequence[str], indicators: Sequence[Indicator]) -> list[str]:
@@ -146,6 +147,25 @@ def stratified_split(
     return work.withColumn("is_test", is_test).drop("_h", "_b", "_edge")
 
 
+def stable_layout(df: DataFrame, key_columns: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Give rows a fixed partition and order, so seeded fits repeat exactly.
+
+    Bootstrap sampling draws per row from a stream seeded by the partition
+    index, and shuffles do not fix the order of rows inside a partition, so
+    without this two fits with the same seed can differ.  Rows are
+    hash-partitioned on the key and sorted by the key inside each partition.
+    The partition count follows from the row count (about 100,000 rows per
+    partition, at most the shuffle setting), so it is the same on every run
+    over the same rows, and small training sets are not spread thin.
+    """
+    if partitions is None:
+        cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(1, min(cap, math.ceil(df.count() / ROWS_PER_TRAINING_PARTITION)))
+    n = partitions
+    keys = [q(k) for k in key_columns]
+    return df.repartition(n, *keys).sortWithinPartitions(*keys)
+
+
 def fit_logistic(train: DataFrame, max_iter: int = LOGISTIC_MAX_ITER) -> LogisticRegressionModel:
     """L2-regularised logistic regression: minimises sum of log-losses + 1/2 |w|^2.
 

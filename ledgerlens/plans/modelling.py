@@ -19,6 +19,7 @@ from ledgerlens.operators.models import (
     logistic_coefficients,
     long_features,
     score,
+    stable_layout,
     stratified_split,
 )
 from ledgerlens.operators.reports import top_k
@@ -89,8 +90,8 @@ def logistic_missed_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2-regularised logistic regression of missed_payment on all complete model
     rows, as coefficients and odds ratios."""
     inputs = model_inputs(spark, data_dir)
-    data = assemble_features(inputs.kept, NUMERIC_FEATURES, inputs.indicators, LABEL)
-    return logistic_coefficients(fit_logistic(data), inputs.names)
+    data = stable_layout(assemble_features(inputs.kept, NUMERIC_FEATURES, inputs.indicators, LABEL), KEYS)
+    return logistic_coefficients(fit_logistic(data.persist()), inputs.names)
 
 
 @dataclass
@@ -99,33 +100,32 @@ class TrainedModels:
     split: DataFrame
     train: DataFrame
     test: DataFrame
-    logistic: object
-    forest: object
+    logistic: object | None
+    forest: object | None
 
 
-def train_models(spark: SparkSession, data_dir: str, *, forest: bool = True) -> TrainedModels:
-    """Split, then fit both models on the training rows (persisted once)."""
-    return train_from_inputs(model_inputs(spark, data_dir), forest=forest)
+def train_models(
+    spark: SparkSession, data_dir: str, *, logistic: bool = True, forest: bool = True
+) -> TrainedModels:
+    """Split, then fit the models on the training rows (persisted once)."""
+    return train_from_inputs(model_inputs(spark, data_dir), logistic=logistic, forest=forest)
 
 
-def train_from_inputs(inputs: ModelInputs, *, forest: bool = True) -> TrainedModels:
+def train_from_inputs(inputs: ModelInputs, *, logistic: bool = True, forest: bool = True) -> TrainedModels:
     """Split the encoded model rows and fit both models on the training rows."""
     split = materialize(split_frame(inputs))
     data = assemble_features(split, NUMERIC_FEATURES, inputs.indicators, LABEL)
-    train = data.where(~F.col("is_test")).persist()
+    train = stable_layout(data.where(~F.col("is_test")), KEYS).persist()
     test = data.where(F.col("is_test"))
-    lr = fit_logistic(train)
+    lr = fit_logistic(train) if logistic else None
     rf = fit_forest(train) if forest else None
     return TrainedModels(inputs, split, train, test, lr, rf)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity-based importances of a 300-tree forest fitted on the training rows."""
-    inputs = model_inputs(spark, data_dir)
-    split = materialize(split_frame(inputs))
-    data = assemble_features(split, NUMERIC_FEATURES, inputs.indicators, LABEL)
-    train = data.where(~F.col("is_test")).persist()
-    return forest_importances(fit_forest(train), inputs.names)
+    models = train_models(spark, data_dir, logistic=False)
+    return forest_importances(models.forest, models.inputs.names)
 
 
 def top10_forest_features(spark: SparkSession, data_dir: str) -> DataFrame:
