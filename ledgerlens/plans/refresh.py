@@ -68,14 +68,22 @@ def refreshed_client_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     if old_summary is None:
         old_summary = write_table(_summary_for(clean_payments(raw), spark, data_dir), "client_summary", scope=data_dir)
 
-    merged = merge_payment_refresh(raw, refresh)
     repeated = raw.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("id")
     touched_ids = refresh.select("id").unionByName(repeated).distinct()
     touched_rows = raw.join(touched_ids, "id", "left_semi").unionByName(refresh.select(*raw.columns))
     affected = (
         clean_payments(touched_rows).select("client_id").where(F.col("client_id").isNotNull()).distinct()
     )
-    recompute_payments = clean_payments(merged).join(affected, "client_id", "left_semi")
+    # Every refreshed or repeated id has its old and new (non-null) client in
+    # the affected set, so the merged rows of those clients are: their export
+    # rows whose id was not refreshed at all (the refreshed version may belong
+    # to no client), de-duplicated, plus their refresh rows.  Only these rows
+    # are shuffled by id.
+    refreshed_ids = refresh.select(F.col("id").alias("_rid")).distinct()
+    raw_affected = clean_payments(raw).join(affected, "client_id", "left_semi")
+    kept_rows = raw_affected.join(refreshed_ids, F.col("id") == F.col("_rid"), "left_anti").dropDuplicates(["id"])
+    fresh_rows = clean_payments(refresh).join(affected, "client_id", "left_semi").dropDuplicates(["id"])
+    recompute_payments = kept_rows.unionByName(fresh_rows.select(*kept_rows.columns))
     recomputed = _summary_for(recompute_payments, spark, data_dir)
     kept = old_summary.join(affected, "client_id", "left_anti")
     updated = kept.unionByName(recomputed.select(*old_summary.columns))

@@ -25,3 +25,37 @@ def test_incremental_summary_equals_full_recomputation(spark, odd):
     assert _rows(incremental) == _rows(full.select(*incremental.columns))
     again = refresh.refreshed_client_summary(spark, odd)
     assert _rows(again) == _rows(incremental)
+
+
+def test_refresh_moving_payment_to_no_client(spark, sf0001, scratch_dir):
+    import os
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # Made-up customers: client a pays twice, one payment is later exported
+    # without any email or name; client b has a repeated export line.
+    base = pq.read_table(os.path.join(sf0001, "payments.parquet")).slice(0, 4).to_pylist()
+    for row in base:
+        row.update(card_address_zip="SE23 1AB", created_date_utc="2024-01-01 10:00:00", amount_refunded=None)
+    base[0].update(id="p1", customer_email="a@x.test", customer_name="A")
+    base[1].update(id="p2", customer_email="a@x.test", customer_name="A", created_date_utc="2024-03-01 10:00:00")
+    base[2].update(id="p3", customer_email="b@x.test", customer_name="B")
+    base[3] = dict(base[2])
+    moved = dict(base[0], customer_email=None, customer_name=None)
+    folder = os.path.join(scratch_dir, "exports")
+    os.makedirs(folder)
+    schema = pq.read_schema(os.path.join(sf0001, "payments.parquet"))
+    pq.write_table(pa.Table.from_pylist(base, schema=schema), os.path.join(folder, "payments.parquet"))
+    pq.write_table(pa.Table.from_pylist([moved], schema=schema), os.path.join(folder, "payment_refresh.parquet"))
+    for name in ("checkout_sessions", "payment_links"):
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+
+    before = {r["client_id"]: r["payments_count"] for r in retention.client_retention_summary(spark, folder).collect()}
+    assert before == {"a@x.test": 2, "b@x.test": 2}
+    after = {r["client_id"]: r for r in refresh.refreshed_client_summary(spark, folder).collect()}
+    assert after["a@x.test"]["payments_count"] == 1 and after["b@x.test"]["payments_count"] == 1
+    assert _rows(refresh.full_refreshed_summary(spark, folder)) == _rows(
+        refresh.refreshed_client_summary(spark, folder)
+    )
