@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.config import PROTECTED_COLUMNS, TRANSACTION_REQUIRED_COLUMNS
-from ledgerlens.functions.text import class_day, class_time, class_type, outward_postcode
+from ledgerlens.functions.dates import parse_iso_timestamp
+from ledgerlens.functions.text import (
+    class_day,
+    class_time,
+    class_type,
+    client_id,
+    outward_postcode,
+    standardize_email,
+    standardize_name,
+)
 from ledgerlens.operators.cleaning import (
     build_client_id,
-    coerce_datetimes,
     drop_empty_and_zero_columns,
     q,
-    standardize_customer_fields,
     strip_columns,
 )
 from ledgerlens.operators.joins import attach_payment_links, distinct_sessions, match_sessions
@@ -43,27 +50,32 @@ def enrich_class_columns(
     )
 
 
-def _parse_if_text(df: DataFrame, column: str) -> DataFrame:
-    if column in df.columns and isinstance(df.schema[column].dataType, T.StringType):
-        return coerce_datetimes(df, [column])
-    return df
+def _customer_columns(df: DataFrame, date_columns: tuple[str, ...]) -> dict[str, Column]:
+    """Parsed date texts, standardised email and name, and ``client_id`` as one projection."""
+    out: dict[str, Column] = {}
+    for c in date_columns:
+        if c in df.columns and isinstance(df.schema[c].dataType, T.StringType):
+            out[c] = parse_iso_timestamp(q(c))
+    email = standardize_email(q("customer_email")) if "customer_email" in df.columns else None
+    name = standardize_name(q("customer_name")) if "customer_name" in df.columns else None
+    if email is not None:
+        out["customer_email"] = email
+    if name is not None:
+        out["customer_name"] = name
+    out["client_id"] = client_id(email, name)
+    return out
 
 
 def clean_payments(raw: DataFrame) -> DataFrame:
     """Trim headers, parse the date texts, standardise email and name, add ``client_id``."""
     df = strip_columns(raw)
-    df = _parse_if_text(df, "created_date_utc")
-    df = _parse_if_text(df, "refunded_date_utc")
-    df = standardize_customer_fields(df)
-    return build_client_id(df)
+    return df.withColumns(_customer_columns(df, ("created_date_utc", "refunded_date_utc")))
 
 
 def clean_checkout(raw: DataFrame) -> DataFrame:
     """The same header, email, name and ``client_id`` cleaning for checkout sessions."""
     df = strip_columns(raw)
-    df = _parse_if_text(df, "created_utc")
-    df = standardize_customer_fields(df)
-    return build_client_id(df)
+    return df.withColumns(_customer_columns(df, ("created_utc",)))
 
 
 def clean_links(raw: DataFrame) -> DataFrame:
