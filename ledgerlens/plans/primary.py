@@ -99,6 +99,7 @@ def build_transactions(
     postcode_extractor: PostcodeExtractor = outward_postcode,
     class_enricher: ClassEnricher = enrich_class_columns,
     class_source: str = "line_item_summary",
+    sessions: DataFrame | None = None,
 ) -> DataFrame:
     """Transaction rows: payments with link names, matching sessions, postcode, class.
 
@@ -106,6 +107,9 @@ def build_transactions(
     checkout triple on its link and client, nulls matching nulls, so a
     client with several sessions on one link repeats its payments.  The
     postcode and class steps run only when their source column exists.
+    ``sessions`` may pass the distinct triples already computed (for
+    example materialised once for a stream); otherwise they are derived
+    from ``checkout``.
     """
     require_columns(payments, TRANSACTION_REQUIRED_COLUMNS, "payments")
     require_columns(links, ["id"], "payment_links")
@@ -115,7 +119,7 @@ def build_transactions(
     if "created_utc" not in checkout.columns:
         checkout = checkout.withColumn("created_utc", F.lit(None).cast("timestamp_ntz"))
     df = attach_payment_links(payments, links)
-    df = match_sessions(df, distinct_sessions(checkout))
+    df = match_sessions(df, sessions if sessions is not None else distinct_sessions(checkout))
     if "card_address_zip" in df.columns:
         df = df.withColumn("postcode", postcode_extractor(q("card_address_zip")))
     if class_source in df.columns:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.retention import SUMMARY_COLUMNS, finish_summary, summary_aggregates
 from ledgerlens.plans.primary import build_transactions, clean_checkout, clean_links, clean_payments
+from ledgerlens.operators.joins import distinct_sessions
 from ledgerlens.sources.exports import PAYMENTS_SCHEMA, read_export
+from ledgerlens.sources.tables import materialize
 from ledgerlens.streaming.common import (
     checkpoint_location,
     read_export_stream,
@@ -33,7 +35,8 @@ def stream_client_retention_summary(
     sessions and payment links read whole; returns the written result table.
 
     The stream is joined to the static tables (links broadcast after a size
-    check, sessions by a shuffle join), and the summary's counts, dates and
+    check; the distinct session triples are computed once and checkpointed,
+    so micro-batches do not repeat that work), and the summary's counts, dates and
     sums are kept as running aggregates.  Lifetime and labels are derived
     from the current aggregates in every batch, so a client's outcome may
     change as payments arrive.
@@ -44,7 +47,8 @@ def stream_client_retention_summary(
     )
     checkout = clean_checkout(read_export(spark, data_dir, "checkout_sessions"))
     links = clean_links(read_export(spark, data_dir, "payment_links"))
-    rows = build_transactions(payments, checkout, links)
+    sessions = materialize(distinct_sessions(checkout))
+    rows = build_transactions(payments, checkout, links, sessions=sessions)
     grouped = (
         rows.where(F.col("client_id").isNotNull() & F.col("postcode").isNotNull())
         .groupBy("client_id", "postcode")
