@@ -69,12 +69,15 @@ def propagate_first_non_null_by_group(
     )
 
 
-def median_of(value: Column) -> Column:
+def median_of(value: Column, weight: Column | None = None) -> Column:
     """Aggregate: exact median (mean of the two middle values for an even count).
 
     Spark's exact percentile keeps one count per distinct value in its
     buffer and merges partial buffers, so a group with very many rows costs
     only as much as its number of distinct values, which for amounts of money
-    is small.  Nulls are ignored; a group without values gets null.
+    is small.  With ``weight`` each row counts that many times.  Nulls are
+    ignored; a group without values gets null.
     """
-    return F.median(value).cast("double")
+    if weight is None:
+        return F.median(value).cast("double")
+    return F.percentile(value, 0.5, weight).cast("double")

@@ -76,3 +76,39 @@ def match_sessions(
     )
     cond = q(link_key).eqNullSafe(F.col("_s_link")) & q(client_key).eqNullSafe(F.col("_s_client"))
     return payments.join(right, cond, "left").drop("_s_link", "_s_client")
+
+
+WEIGHT = "_sessions_weight"
+
+
+def session_counts(sessions: DataFrame) -> DataFrame:
+    """Number of distinct session triples per (link, client); null keys form their own groups."""
+    return sessions.groupBy("payment_link_id", "client_id").agg(F.count(F.lit(1)).alias("_n_sessions"))
+
+
+def attach_session_weight(
+    payments: DataFrame,
+    counts: DataFrame,
+    *,
+    link_key: str = "payment_link_id",
+    client_key: str = "client_id",
+) -> DataFrame:
+    """Add how many transaction rows each payment stands for in the session match.
+
+    A payment pairs with every distinct session triple of its link and
+    client (nulls matching nulls), or stays alone when there is none, so it
+    stands for ``max(1, triples)`` rows.  Rollups that only count, sum, take
+    extremes or medians can weight each payment by that number instead of
+    materialising the pairs: the join is many-to-one, so it never multiplies
+    rows, however many sessions a client has.
+    """
+    right = counts.select(
+        F.col("payment_link_id").alias("_w_link"),
+        F.col("client_id").alias("_w_client"),
+        F.col("_n_sessions"),
+    )
+    cond = q(link_key).eqNullSafe(F.col("_w_link")) & q(client_key).eqNullSafe(F.col("_w_client"))
+    joined = payments.join(right, cond, "left")
+    return joined.withColumn(WEIGHT, F.coalesce(F.col("_n_sessions"), F.lit(1)).cast("long")).drop(
+        "_w_link", "_w_client", "_n_sessions"
+    )

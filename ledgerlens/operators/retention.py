@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import lifetime_months
 from ledgerlens.operators.cleaning import q
 from ledgerlens.operators.grouping import first_non_null, median_of
+from ledgerlens.operators.joins import WEIGHT
 from ledgerlens.operators.validate import require_columns
 
 SUMMARY_COLUMNS = [
@@ -34,15 +35,25 @@ def missed_payment_flag(payments_count: Column, refunded_amount: Column) -> Colu
 
 
 def summary_aggregates(
-    created: str = "created_at", amount: str = "amount", refunded: str = "amount_refunded"
+    created: str = "created_at",
+    amount: str = "amount",
+    refunded: str = "amount_refunded",
+    weight: str | None = None,
 ) -> list[Column]:
-    """Aggregates of the client summary; all combine partially before the shuffle."""
+    """Aggregates of the client summary; all combine partially before the shuffle.
+
+    With ``weight``, each row stands for that many transaction rows.
+    """
+    w = q(weight) if weight else None
+    count = F.sum(w) if w is not None else F.count(F.lit(1))
+    refunds = q(refunded) * w if w is not None else q(refunded)
+    amounts = q(amount) * w if w is not None else q(amount)
     return [
-        F.count(F.lit(1)).alias("payments_count"),
+        count.alias("payments_count"),
         F.min(q(created)).alias("first_payment"),
         F.max(q(created)).alias("last_payment"),
-        F.coalesce(F.sum(q(refunded)), F.lit(0)).alias("_refunded"),
-        F.coalesce(F.sum(q(amount)), F.lit(0)).alias("_total"),
+        F.coalesce(F.sum(refunds), F.lit(0)).alias("_refunded"),
+        F.coalesce(F.sum(amounts), F.lit(0)).alias("_total"),
     ]
 
 
@@ -77,14 +88,18 @@ def build_client_summary(
 
     Rows with a null client or postcode are dropped.  A missing refund column
     counts as all zero; an all-null refund sum is 0, so the labels see 0.
+    Rows carrying a session weight (see
+    :func:`ledgerlens.operators.joins.attach_session_weight`) count that many
+    times.
     """
     require_columns(transactions, [client_col, postcode_col, created_col, amount_col], dataset_name)
     df = transactions
     if refunded_col not in df.columns:
         df = df.withColumn(refunded_col, F.lit(0).cast("decimal(18,2)"))
     df = df.where(q(client_col).isNotNull() & q(postcode_col).isNotNull())
+    weight = WEIGHT if WEIGHT in df.columns else None
     grouped = df.groupBy(q(client_col).alias("client_id"), q(postcode_col).alias("postcode")).agg(
-        *summary_aggregates(created_col, amount_col, refunded_col)
+        *summary_aggregates(created_col, amount_col, refunded_col, weight)
     )
     return finish_summary(grouped, ["client_id", "postcode"])
 
@@ -100,11 +115,13 @@ def client_class_features(
 
     Every transaction row counts, including rows with no postcode; rows with
     a null client form one group.  Each class attribute is chosen on its own,
-    so day, time and type may come from different payments.
+    so day, time and type may come from different payments.  Rows carrying a
+    session weight count that many times in the median.
     """
     present = [c for c in class_columns if c in transactions.columns]
+    weight = q(WEIGHT) if WEIGHT in transactions.columns else None
     return transactions.groupBy(q(client_col).alias("client_id")).agg(
-        median_of(q(amount_col)).alias("monthly_payment"),
+        median_of(q(amount_col), weight).alias("monthly_payment"),
         *[first_non_null(q(c)).alias(c) for c in present],
     )
 

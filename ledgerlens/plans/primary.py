@@ -25,7 +25,13 @@ from ledgerlens.operators.cleaning import (
     q,
     strip_columns,
 )
-from ledgerlens.operators.joins import attach_payment_links, distinct_sessions, match_sessions
+from ledgerlens.operators.joins import (
+    attach_payment_links,
+    attach_session_weight,
+    distinct_sessions,
+    match_sessions,
+    session_counts,
+)
 from ledgerlens.operators.validate import require_columns, validate_non_empty
 from ledgerlens.plans.sql_text import TRANSACTIONS_CTE
 from ledgerlens.sources.exports import ROW_POS, read_export
@@ -120,6 +126,12 @@ def build_transactions(
         checkout = checkout.withColumn("created_utc", F.lit(None).cast("timestamp_ntz"))
     df = attach_payment_links(payments, links)
     df = match_sessions(df, sessions if sessions is not None else distinct_sessions(checkout))
+    return _enrich(df, postcode_extractor, class_enricher, class_source)
+
+
+def _enrich(
+    df: DataFrame, postcode_extractor: PostcodeExtractor, class_enricher: ClassEnricher, class_source: str
+) -> DataFrame:
     if "card_address_zip" in df.columns:
         df = df.withColumn("postcode", postcode_extractor(q("card_address_zip")))
     if class_source in df.columns:
@@ -129,6 +141,42 @@ def build_transactions(
     return df
 
 
+def build_weighted_transactions(
+    payments: DataFrame,
+    checkout: DataFrame,
+    links: DataFrame,
+    *,
+    postcode_extractor: PostcodeExtractor = outward_postcode,
+    class_enricher: ClassEnricher = enrich_class_columns,
+    class_source: str = "line_item_summary",
+    sessions: DataFrame | None = None,
+) -> DataFrame:
+    """One row per payment with the number of transaction rows it stands for.
+
+    Equivalent, for counting, summing, extremes and medians, to
+    :func:`build_transactions`, whose session match repeats a payment once
+    per matching session triple; here the payment carries that repeat count
+    as a weight instead (see :func:`ledgerlens.operators.joins.attach_session_weight`).
+    """
+    require_columns(payments, TRANSACTION_REQUIRED_COLUMNS, "payments")
+    require_columns(links, ["id"], "payment_links")
+    require_columns(checkout, ["payment_link_id"], "checkout_sessions")
+    if "client_id" not in checkout.columns:
+        checkout = build_client_id(checkout)
+    if "created_utc" not in checkout.columns:
+        checkout = checkout.withColumn("created_utc", F.lit(None).cast("timestamp_ntz"))
+    triples = sessions if sessions is not None else distinct_sessions(checkout)
+    df = attach_payment_links(payments, links)
+    df = attach_session_weight(df, session_counts(triples))
+    return _enrich(df, postcode_extractor, class_enricher, class_source)
+
+
+def weighted_transaction_rows(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Weighted transaction rows (one per payment) of the exports in ``data_dir``."""
+    payments, checkout, links = load_clean_tables(spark, data_dir)
+    return build_weighted_transactions(payments, checkout, links, **options)
+
+
 def transaction_rows(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The transaction rows of the exports in ``data_dir``, with ``_row_pos``."""
     payments, checkout, links = load_clean_tables(spark, data_dir)

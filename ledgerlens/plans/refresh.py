@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import strip_columns
 from ledgerlens.operators.retention import build_client_summary
-from ledgerlens.plans.primary import build_transactions, clean_checkout, clean_links, clean_payments
+from ledgerlens.plans.primary import build_weighted_transactions, clean_checkout, clean_links, clean_payments
 from ledgerlens.plans.sql_text import TRANSACTIONS_CTE, summary_select
 from ledgerlens.sources.exports import read_export
 from ledgerlens.sources.tables import latest_table, write_table
@@ -46,7 +46,7 @@ def upsert_payment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def _summary_for(payments_clean: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
     checkout = clean_checkout(read_export(spark, data_dir, "checkout_sessions"))
     links = clean_links(read_export(spark, data_dir, "payment_links"))
-    return build_client_summary(build_transactions(payments_clean, checkout, links))
+    return build_client_summary(build_weighted_transactions(payments_clean, checkout, links))
 
 
 def refreshed_client_summary(spark: SparkSession, data_dir: str) -> DataFrame:

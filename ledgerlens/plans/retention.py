@@ -19,7 +19,7 @@ from ledgerlens.operators.retention import (
     client_class_features as class_features,
 )
 from ledgerlens.operators.stats import chi_square_test, contingency_counts
-from ledgerlens.plans.primary import build_transactions, load_clean_tables, transaction_rows
+from ledgerlens.plans.primary import build_weighted_transactions, load_clean_tables, weighted_transaction_rows
 from ledgerlens.plans.sql_text import (
     CLEAN_PAYMENTS_CTE,
     SESSIONS_CTE,
@@ -32,8 +32,13 @@ from ledgerlens.sources.tables import write_table
 
 
 def client_summary_frame(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The client summary over the transaction rows, not written."""
-    return build_client_summary(transaction_rows(spark, data_dir, **options))
+    """The client summary over the transaction rows, not written.
+
+    The rows are the payments weighted by how many session-matched
+    transaction rows each stands for, which gives the same summary as the
+    materialised transaction rows without multiplying payments.
+    """
+    return build_client_summary(weighted_transaction_rows(spark, data_dir, **options))
 
 
 def client_retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +68,7 @@ def client_summary_one_session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_features_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return class_features(transaction_rows(spark, data_dir))
+    return class_features(weighted_transaction_rows(spark, data_dir))
 
 
 def client_class_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +84,7 @@ def model_dataset_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     client features.
     """
     payments, checkout, links = load_clean_tables(spark, data_dir)
-    rows = build_transactions(payments, checkout, links)
+    rows = build_weighted_transactions(payments, checkout, links)
     return join_model_features(build_client_summary(rows), class_features(rows))
 
 

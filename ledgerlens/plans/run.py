@@ -15,6 +15,7 @@ from ledgerlens.operators.validate import quality_profile
 from ledgerlens.plans.modelling import KEYS, inputs_from_rows, train_from_inputs
 from ledgerlens.plans.primary import (
     build_transactions,
+    build_weighted_transactions,
     load_clean_tables,
     load_primary_exports,
     transaction_columns,
@@ -40,12 +41,16 @@ def analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     stages.append(("clean_payments", load_primary_exports(spark, data_dir)))
 
     payments, checkout, links = load_clean_tables(spark, data_dir)
-    rows = write_table(build_transactions(payments, checkout, links), "transactions_with_position", scope=data_dir)
-    stages.append(("transactions", transaction_columns(rows)))
+    rows = write_table(transaction_columns(build_transactions(payments, checkout, links)), "transactions", scope=data_dir)
+    stages.append(("transactions", rows))
 
-    summary = write_table(build_client_summary(rows), "client_summary", scope=data_dir)
+    # The rollups read one row per payment carrying its session-match weight
+    # rather than the (larger) transaction rows; the results are the same.
+    weighted = write_table(build_weighted_transactions(payments, checkout, links), "weighted_payments", scope=data_dir)
+    summary = write_table(build_client_summary(weighted), "client_summary", scope=data_dir)
     stages.append(("client_summary", summary))
-    model_df = write_table(build_model_dataset(summary, client_class_features(rows)), "model_dataset", scope=data_dir)
+    features = client_class_features(weighted)
+    model_df = write_table(build_model_dataset(summary, features), "model_dataset", scope=data_dir)
     stages.append(("model_dataset", model_df))
 
     models = train_from_inputs(inputs_from_rows(model_df))
@@ -59,7 +64,7 @@ def analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     stages.append(("correlation_matrix", correlation_from(rollup)))
     stages.append(("chi_square", chi_square_test(summary, "postcode", LABEL)))
 
-    profile = quality_profile(transaction_columns(rows))
+    profile = quality_profile(rows)
     for r in profile.where(F.col("rank") <= 10).collect():
         log.info("null share %s: %.4f (%s nulls)", r["column"], r["null_pct"] or 0.0, r["null_count"])
     stages.append(("transaction_quality", profile))

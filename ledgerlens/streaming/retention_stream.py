@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.retention import SUMMARY_COLUMNS, finish_summary, summary_aggregates
-from ledgerlens.plans.primary import build_transactions, clean_checkout, clean_links, clean_payments
+from ledgerlens.operators.joins import WEIGHT
+from ledgerlens.plans.primary import build_weighted_transactions, clean_checkout, clean_links, clean_payments
 from ledgerlens.operators.joins import distinct_sessions
 from ledgerlens.sources.exports import PAYMENTS_SCHEMA, read_export
 from ledgerlens.sources.tables import materialize
@@ -36,7 +37,8 @@ def stream_client_retention_summary(
 
     The stream is joined to the static tables (links broadcast after a size
     check; the distinct session triples are computed once and checkpointed,
-    so micro-batches do not repeat that work), and the summary's counts, dates and
+    so micro-batches do not repeat that work).  Each payment carries how many
+    session-matched transaction rows it stands for, and the summary's counts, dates and
     sums are kept as running aggregates.  Lifetime and labels are derived
     from the current aggregates in every batch, so a client's outcome may
     change as payments arrive.
@@ -48,11 +50,11 @@ def stream_client_retention_summary(
     checkout = clean_checkout(read_export(spark, data_dir, "checkout_sessions"))
     links = clean_links(read_export(spark, data_dir, "payment_links"))
     sessions = materialize(distinct_sessions(checkout))
-    rows = build_transactions(payments, checkout, links, sessions=sessions)
+    rows = build_weighted_transactions(payments, checkout, links, sessions=sessions)
     grouped = (
         rows.where(F.col("client_id").isNotNull() & F.col("postcode").isNotNull())
         .groupBy("client_id", "postcode")
-        .agg(*summary_aggregates())
+        .agg(*summary_aggregates(weight=WEIGHT))
     )
     sink = upsert_sink(data_dir, TABLE, KEYS, finish=lambda b: finish_summary(b, KEYS))
     run_to_completion(grouped, sink, checkpoint_location(spark, data_dir, TABLE))

@@ -95,3 +95,44 @@ def test_class_features_first_in_order_and_median(spark):
     k = got["k"]
     assert (k["monthly_payment"], k["class_day"], k["class_time"], k["class_type"]) == (2.5, "Monday", "6 pm", "ACD")
     assert got[None]["class_day"] == "Sunday" and got[None]["monthly_payment"] == 4.0
+
+
+def test_weighted_rows_match_materialised_pairs(spark):
+    from ledgerlens.operators.retention import client_class_features
+    from ledgerlens.plans.primary import build_transactions, build_weighted_transactions
+
+    # Made-up payments: client c1 has three sessions on L1 (two at the same
+    # time), c2 pays without a link, a nameless payment matches a nameless session.
+    payments = spark.createDataFrame(
+        [
+            ("p1", "L1", "c1@x.test", "C1", "SE23 1AB", "Mon 6pm", dt.datetime(2024, 1, 1), 10, 0, 1),
+            ("p2", "L1", "c1@x.test", "C1", "SE23 1AB", None, dt.datetime(2024, 2, 1), 30, 5, 2),
+            ("p3", None, "c2@x.test", "C2", "SE24", "ASC Tue 5pm", dt.datetime(2024, 1, 5), 20, None, 3),
+            ("p4", "L2", None, None, "SE24", "Fri", dt.datetime(2024, 1, 6), 40, 0, 4),
+        ],
+        "id string, payment_link_id string, customer_email string, customer_name string, card_address_zip string, "
+        "line_item_summary string, created_date_utc timestamp_ntz, amount int, amount_refunded int, pos long",
+    ).withColumn("client_id", F.col("customer_email")).withColumn(
+        "_row_pos", F.struct(F.lit("f").alias("file"), F.col("pos").alias("row"))
+    )
+    checkout = spark.createDataFrame(
+        [
+            ("L1", "c1@x.test", dt.datetime(2024, 1, 1)),
+            ("L1", "c1@x.test", dt.datetime(2024, 1, 1)),
+            ("L1", "c1@x.test", dt.datetime(2024, 1, 8)),
+            ("L1", "c1@x.test", dt.datetime(2024, 1, 15)),
+            ("L2", None, dt.datetime(2024, 1, 6)),
+            ("L2", None, dt.datetime(2024, 1, 7)),
+        ],
+        "payment_link_id string, client_id string, created_utc timestamp_ntz",
+    )
+    links = spark.createDataFrame([("L1", "Class"), ("L2", "Camp")], "id string, name string")
+    pairs = build_transactions(payments, checkout, links)
+    weighted = build_weighted_transactions(payments, checkout, links)
+    assert pairs.count() == 3 + 3 + 1 + 2 and weighted.count() == 4
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    assert rows(build_client_summary(pairs)) == rows(build_client_summary(weighted))
+    assert rows(client_class_features(pairs)) == rows(client_class_features(weighted))
