@@ -13,6 +13,7 @@ Layout:
 * ``operators`` -- ``DataFrame -> DataFrame`` building blocks.
 * ``plans``     -- jobs that read exports from a folder and compose operators.
 * ``streaming`` -- the same rollups maintained with Structured Streaming.
+* ``jobs``      -- every job by name (also ``python -m ledgerlens JOB DATA_DIR``).
 """
 
 __version__ = "0.1.0"

@@ -28,7 +28,6 @@ from ledgerlens.operators.cleaning import (
 from ledgerlens.operators.grouping import first_per_key, propagate_first_non_null_by_group
 from ledgerlens.operators.joins import attach_payment_links, distinct_sessions, match_sessions
 from ledgerlens.operators.validate import (
-    DataValidationError,
     duplicate_key_surplus as surplus_of,
     quality_profile,
     raise_on_empty,
@@ -414,5 +413,3 @@ SELECT c.payment_link_id, any_value(l.name) AS link_name, count(*)::BIGINT AS pa
 FROM cleaned c LEFT JOIN payment_links l ON c.payment_link_id = l.id
 GROUP BY c.payment_link_id"""
 
-
-__all__ = ["DataValidationError"]

@@ -13,7 +13,6 @@ from ledgerlens.operators.reports import (
     mean_payments_by_postcode,
 )
 from ledgerlens.operators.retention import (
-    SUMMARY_COLUMNS,
     build_client_summary,
     build_model_dataset as join_model_features,
     client_class_features as class_features,
@@ -122,8 +121,6 @@ def postcode_missed_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     return chi_square_test(client_summary_frame(spark, data_dir), "postcode", "missed_payment")
 
 
-__all__ = ["SUMMARY_COLUMNS"]
-
 # The client summary, stated in SQL.
 CLIENT_RETENTION_SUMMARY_SQL = f"WITH {TRANSACTIONS_CTE}\n{summary_select('transactions')}"
 
