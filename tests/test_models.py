@@ -7,6 +7,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.models import (
@@ -102,3 +104,15 @@ def test_classification_report_zero_denominators(spark):
     assert rows["1"]["precision"] == pytest.approx(2 / 3) and rows["1"]["recall"] == 1.0
     assert rows["accuracy"]["f1"] == pytest.approx(2 / 3) and rows["accuracy"]["support"] == 3
     assert rows["weighted avg"]["recall"] == pytest.approx(2 / 3)
+
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.integers(2, 10_000), st.integers(2, 10_000), st.sampled_from([0.1, 0.2, 0.25, 0.3, 0.5]))
+def test_split_quotas_are_exact_and_proportional(n0, n1, share):
+    quotas = split_quotas({0: n0, 1: n1}, share)
+    n = n0 + n1
+    t = math.ceil(share * n)
+    assert sum(quotas.values()) == t
+    for label, count in ((0, n0), (1, n1)):
+        assert quotas[label] in (count * t // n, count * t // n + 1)

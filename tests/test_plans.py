@@ -51,3 +51,15 @@ def test_job_registry_names_every_job():
 
     assert len(JOBS) == 61
     assert all(callable(f) for f in JOBS.values())
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch_dir, capsys):
+    import os
+
+    from ledgerlens.__main__ import main
+
+    assert main(["churn_by_postcode", sf0001, "--show", "2"]) == 0
+    assert "postcode" in capsys.readouterr().out
+    out = os.path.join(scratch_dir, "churn")
+    assert main(["churn_by_postcode", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
