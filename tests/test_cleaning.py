@@ -154,3 +154,9 @@ def test_approx_median_rank_rule(spark, sf001):
         ranks = [i + 1 for i, v in enumerate(values) if v == median]
         assert count == n
         assert any(abs(r - mid) <= max(1, 0.01 * n) for r in ranks)
+
+
+def test_quality_profile_floating_values(spark):
+    df = spark.createDataFrame([(0.0,), (-0.0,), (float("nan"),), (float("nan"),), (None,)], "x double")
+    row = quality_profile(df).first()
+    assert (row["null_count"], row["unique_values"]) == (1, df.where("x is not null").distinct().count())
