@@ -18,7 +18,13 @@ from ledgerlens.operators.retention import (
     client_class_features as class_features,
 )
 from ledgerlens.operators.stats import chi_square_test, contingency_counts
-from ledgerlens.plans.primary import build_weighted_transactions, load_clean_tables, weighted_transaction_rows
+from ledgerlens.plans.primary import (
+    build_weighted_transactions,
+    clean_payments,
+    load_clean_tables,
+    weighted_transaction_rows,
+)
+from ledgerlens.sources.exports import read_export
 from ledgerlens.plans.sql_text import (
     CLEAN_PAYMENTS_CTE,
     SESSIONS_CTE,
@@ -55,7 +61,7 @@ def client_summary_inward_stripped(spark: SparkSession, data_dir: str) -> DataFr
 def client_summary_one_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client summary where each payment row counts once, without the
     checkout-session match that repeats payments of clients with several sessions."""
-    payments, _, _ = load_clean_tables(spark, data_dir)
+    payments = clean_payments(read_export(spark, data_dir, "payments"))
     rows = payments.select(
         "client_id",
         outward_postcode(q("card_address_zip")).alias("postcode"),

@@ -88,3 +88,14 @@ def test_split_fails_for_single_row_label(spark):
     with pytest.raises(ValueError, match="single row"):
         stratified_split(df, "y", ["k"])
     assert modelling.KEYS == ["client_id", "postcode"]
+
+
+def test_payments_only_jobs_need_only_payments(spark, sf0001, scratch_dir):
+    folder = os.path.join(scratch_dir, "payments-only")
+    os.makedirs(folder)
+    shutil.copy(os.path.join(sf0001, "payments.parquet"), os.path.join(folder, "payments.parquet"))
+    assert retention.client_summary_one_session(spark, folder).count() > 0
+    assert exports.client_identity(spark, folder).count() > 0
+    from ledgerlens.plans import unified
+
+    assert unified.client_level_unified(spark, folder).count() > 0
