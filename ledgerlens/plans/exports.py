@@ -308,7 +308,8 @@ def link_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     partially on the map side, so the busiest link is no bottleneck.  The
     link names join the small aggregated result.
     """
-    p = dedupe_payments(clean_payments(read_export(spark, data_dir, "payments")))
+    cleaned = clean_payments(read_export(spark, data_dir, "payments"))
+    p = dedupe_payments(cleaned.select("id", "payment_link_id", "amount", "amount_refunded", "client_id"))
     totals = p.groupBy("payment_link_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("payments"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("gross_amount"),

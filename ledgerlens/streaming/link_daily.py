@@ -29,9 +29,12 @@ def link_daily_aggregates(payments: DataFrame) -> DataFrame:
     watermark can safely expire ids.  Rows without a parseable date are left
     out.
     """
-    rows = payments.withColumn("_created", parse_iso_timestamp("created_date_utc")).where(
-        F.col("_created").isNotNull()
-    )
+    rows = payments.select(
+        "id", "payment_link_id", "amount", "amount_refunded",
+        parse_iso_timestamp("created_date_utc").alias("_created"),
+    ).where(F.col("_created").isNotNull())
+    # Only the needed columns reach the deduplication state, which keeps one
+    # row per payment id for good.
     unique = rows.dropDuplicates(["id"])
     return unique.groupBy("payment_link_id", F.to_date("_created").alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("payments"),
