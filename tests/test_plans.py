@@ -63,3 +63,14 @@ def test_command_line_runs_a_job(spark, sf0001, scratch_dir, capsys):
     out = os.path.join(scratch_dir, "churn")
     assert main(["churn_by_postcode", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_export_order_survives_repartition(spark, sf0001):
+    from ledgerlens.operators.retention import build_customer_rollup
+    from ledgerlens.plans.unified import build_unified_payments
+    from ledgerlens.sources.exports import read_export
+
+    raw = read_export(spark, sf0001, "payments", with_position=True)
+    base = build_customer_rollup(build_unified_payments(raw))
+    shuffled = build_customer_rollup(build_unified_payments(raw.repartition(5, "amount").sortWithinPartitions("id")))
+    assert sorted(map(tuple, base.collect()), key=repr) == sorted(map(tuple, shuffled.collect()), key=repr)
