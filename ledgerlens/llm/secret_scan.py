@@ -78,6 +78,19 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None, rule_ver
     return located.withColumn("spans", F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))), fresh
 
 
+def masked(text: Column, spans: Column) -> Column:
+    """The text with every span replaced by its kind in brackets; of overlapping spans the first counts."""
+
+    def add(state: Column, span: Column) -> Column:
+        between = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        out = F.struct(F.concat(state["out"], between, F.lit("["), span["kind"], F.lit("]")).alias("out"), span["end"].alias("at"))
+        return F.when(span["start"] >= state["at"], out).otherwise(state)
+
+    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    result = F.aggregate(spans, start, add, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.coalesce(F.size(spans), F.lit(0)) > 0, result).otherwise(text)
+
+
 def spans_text(spans: Column) -> Column:
     """kind:start:end of every span, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
