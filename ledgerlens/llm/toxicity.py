@@ -18,9 +18,11 @@ from ledgerlens.llm.text_batches import text_slices
 NGRAMS = (4, 5, 6)
 BUCKET_BITS = 18
 #: At most so many labelled documents are used for fitting, chosen by a hash of their id.
-TRAIN_ROWS = 20_000
+TRAIN_ROWS = 10_000
 #: The n-gram buckets with the most evidence for the toxic class that get a weight.
-FEATURES = 8_192
+FEATURES = 2_048
+#: Least log-count ratio of such a bucket; weaker ones are mostly chance and make the fit large.
+LEAST_RATIO = 1.0
 THRESHOLD = 0.3
 SMOOTHING = 0.5
 RIDGE = 1e-3
@@ -99,7 +101,7 @@ def fit(documents: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -
     features = (
         rows.mapInArrow(_count_buckets, "bucket long, clean long, toxic long")
         .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .withColumn("ratio", ratio).where("toxic >= 2 and ratio > 0")
+        .withColumn("ratio", ratio).where((F.col("toxic") >= 2) & (F.col("ratio") >= LEAST_RATIO))
         .orderBy(F.desc(F.col("toxic") * F.col("ratio")), "bucket").limit(FEATURES).select("bucket", "ratio").toPandas()
     )
     buckets, ratios = features["bucket"].to_numpy(np.int64), features["ratio"].to_numpy(float)
