@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.interval_expansion import repeated_starts
 from ledgerlens.llm.repeats import covered, window_runs
+from ledgerlens.llm.scratch import stored
 from ledgerlens.llm.text_batches import column_bytes, text_slices
 
 LEAST_BYTES = 400
@@ -44,10 +45,10 @@ def repeated_ranges(documents: DataFrame, least: int = LEAST_BYTES) -> DataFrame
             yield pa.RecordBatch.from_arrays(arrays, [c.split()[0] for c in RUNS.split(", ")])
 
     rows = documents.select("doc_id", "text").where("doc_id is not null")
-    segments, same = rows.mapInArrow(cut, RUNS).checkpoint(), ["anchor", "h1", "h2"]
+    segments, same = stored(rows.mapInArrow(cut, RUNS), "segments"), ["anchor", "h1", "h2"]
     classes = segments.groupBy(*same).agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "count")).alias("first"))
     anchors = classes.groupBy("anchor").agg(F.count("*").alias("classes"), F.sum("copies").alias("places")).where("places > 1")
-    classes = classes.join(anchors, "anchor").checkpoint()
+    classes = stored(classes.join(anchors, "anchor"), "segment-classes")
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("first.count").alias("end")))
     copied = classes.where("copies > 1").select(*same, whole.alias("ranges"))
 

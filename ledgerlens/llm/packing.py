@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.llm.scratch import stored
 from ledgerlens.llm.text_batches import text_slices
 from ledgerlens.llm.word_ids import word_ids
 
@@ -147,7 +148,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Tokenize, cut and pack; returns (doc_id, piece, start, length, ids_crc32, sequence_id, offset)."""
-    packed = pack(cut_pieces(documents, tokenizer_file, capacity, end_id).checkpoint(), capacity)
+    packed = pack(stored(cut_pieces(documents, tokenizer_file, capacity, end_id), "pieces"), capacity)
     return packed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "sequence_id", "offset")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -13,3 +13,10 @@ def new_folder(spark: SparkSession, name: str) -> str:
     if not shared:
         raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return f"{shared}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write a table once as compressed Parquet and read it from there, so that later steps don't compute it again."""
+    path = new_folder(table.sparkSession, name)
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
+from ledgerlens.llm.scratch import stored
 from ledgerlens.llm.text_batches import WHITE_SPACE, RangeHash, column_bytes, lower_ascii, text_slices, word_spans
 
 SHINGLE_WORDS = 4
@@ -66,7 +67,7 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     is opened for those documents only whose overlap with the union of its
     members' shingles is large enough.
     """
-    common = common_shingles(documents, size)
+    common = np.append(common_shingles(documents, size), np.iinfo(np.int64).max)
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -74,18 +75,18 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
             for own in shingle_sets(batch, size):
                 digest = np.frombuffer(hashlib.blake2b(own.tobytes(), digest_size=16).digest(), np.int64)
                 needed = len(own) - (percent * len(own) + 99) // 100 + 1 if len(own) else 0
-                last = np.isin(own, common)
+                last = common[np.searchsorted(common, own)] == own
                 prefix = np.concatenate([own[~last], own[last]])[:needed]
                 rows.append((len(own), *digest.tolist(), int(own[0]) if len(own) else None, prefix))
             types = [pa.int64()] * 4 + [pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), *(pa.array(c, t) for c, t in zip(zip(*rows), types))], [c.split()[0] for c in SETS.split(", ")])
 
-    sets = documents.select("doc_id", "text").mapInArrow(summarise, SETS).checkpoint()
+    sets = stored(documents.select("doc_id", "text").mapInArrow(summarise, SETS), "shingle-sets")
     same = ["n_shingles", "h1", "h2"]
     firsts = sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("doc_id"))
     tokens = sets.join(firsts, [*same, "doc_id"]).select("doc_id", "home", F.explode("prefix").alias("token"))
     shared = tokens.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("token")
-    matrix = tokens.join(shared, "token").checkpoint()
+    matrix = stored(tokens.join(shared, "token"), "token-groups")
     asked = matrix.select("doc_id", "token").join(matrix.select("token", F.col("home").alias("group")).distinct(), "token").select("doc_id", "group").distinct()
     homes = matrix.select("doc_id", "home").distinct()
     parts = homes.groupBy(F.col("home").alias("group")).agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts"))
