@@ -20,6 +20,8 @@ SHINGLE_WORDS = 4
 LEAST_PERCENT = 85
 #: The shingles of most documents that are put last in the common order; the order changes the work, never the result.
 COMMON_SHINGLES = 100_000
+#: Shingles that the first parts of two similar sets must share; small sets need one.
+SHARED = 16
 #: Documents of one group that are opened together.
 GROUP_ROWS = 4_096
 SETS = "doc_id long, n_shingles long, h1 long, h2 long, home long, prefix array<long>"
@@ -61,7 +63,7 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     stays alone.
 
     Equal sets are compared once.  Each set's home is the group of its smallest
-    hash, which similar sets mostly share.  Two similar sets also share one of
+    hash, which similar sets mostly share.  Two similar sets also share some of
     the first shingles (rarest first) of each, so the matrix of these shingles
     and groups leads a document to every group that may hold a partner.  A group
     is opened for those documents only whose overlap with the union of its
@@ -74,7 +76,8 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
             rows = []
             for own in shingle_sets(batch, size):
                 digest = np.frombuffer(hashlib.blake2b(own.tobytes(), digest_size=16).digest(), np.int64)
-                needed = len(own) - (percent * len(own) + 99) // 100 + 1 if len(own) else 0
+                least = (percent * len(own) + 99) // 100
+                needed = len(own) - least + min(SHARED, least)
                 last = common[np.searchsorted(common, own)] == own
                 prefix = np.concatenate([own[~last], own[last]])[:needed]
                 rows.append((len(own), *digest.tolist(), int(own[0]) if len(own) else None, prefix))
@@ -84,10 +87,14 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     sets = stored(documents.select("doc_id", "text").mapInArrow(summarise, SETS), "shingle-sets")
     same = ["n_shingles", "h1", "h2"]
     firsts = sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("doc_id"))
-    tokens = sets.join(firsts, [*same, "doc_id"]).select("doc_id", "home", F.explode("prefix").alias("token"))
+    tokens = sets.join(firsts, [*same, "doc_id"]).select("doc_id", "n_shingles", "home", F.explode("prefix").alias("token"))
     shared = tokens.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("token")
     matrix = stored(tokens.join(shared, "token"), "token-groups")
-    asked = matrix.select("doc_id", "token").join(matrix.select("token", F.col("home").alias("group")).distinct(), "token").select("doc_id", "group").distinct()
+    # A partner has at least ``percent`` of a set's shingles, so both have to share SHARED unless one may be too small for that.
+    small = F.col("n_shingles") * percent * percent < SHARED * 10_000
+    columns = matrix.select("token", F.col("home").alias("group")).distinct()
+    overlap = matrix.select("doc_id", "n_shingles", "token").join(columns, "token").groupBy("doc_id", "n_shingles", "group").agg(F.count("*").alias("shared"))
+    asked = overlap.where(small | (F.col("shared") >= SHARED)).select("doc_id", "group")
     homes = matrix.select("doc_id", "home").distinct()
     parts = homes.groupBy(F.col("home").alias("group")).agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts"))
     member = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
