@@ -17,8 +17,8 @@ from ledgerlens.llm.scratch import stored
 from ledgerlens.llm.text_batches import column_bytes, text_slices
 
 LEAST_BYTES = 400
-#: Bytes of the grams among which every string chooses its anchor.
-ANCHOR_BYTES = 16
+#: Bytes of the grams among which every string chooses its anchor; long enough to be rare in unrelated texts.
+ANCHOR_BYTES = 64
 #: Segments meet in buckets of whole anchors; so many for each shuffle partition.
 BUCKETS_PER_PARTITION = 4
 RUNS = "doc_id long, anchor long, start long, count int, h1 long, h2 long"
@@ -113,7 +113,10 @@ def remove_repeats(documents: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
             arrays = [batch.column("doc_id").cast(pa.int64()), pa.array(sizes), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return documents.select("doc_id", "text").join(ranges, "doc_id", "left").mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    # Both joins read the same rows dealt by id, so Spark shuffles the texts once.
+    rows, whole = documents.select("doc_id", "text").where("doc_id is not null"), documents.select("doc_id", "text").where("doc_id is null")
+    joined = rows.join(ranges, "doc_id", "left").unionByName(whole, allowMissingColumns=True)
+    return joined.mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
