@@ -15,7 +15,7 @@ from ledgerlens.llm.text_batches import WHITE_SPACE, RangeHash, column_bytes, te
 
 WINDOW_WORDS = 13
 #: Words of the prefix that deals suffixes to trees.
-PREFIX_WORDS = 3
+PREFIX_WORDS = 4
 
 
 def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -26,7 +26,7 @@ def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """(doc_id, start, end): words in windows that also start in a document with a smaller id.
 
-    Suffixes are dealt to trees by a prefix of three words: of all prefixes
+    Suffixes are dealt to trees by a prefix of four words: of all prefixes
     inside a window, the one with the smallest hash, with the few words before it
     that the window can hold.  Prefixes that only one document has are dropped at
     once.  A tree is cut off at the depth of a window, where each node stands
@@ -102,7 +102,10 @@ def remove_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFra
                 kept.append(b" ".join([text[s:e] for s, e in zip(starts[own].tolist(), ends[own].tolist())]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(n_words), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    return documents.select("doc_id", "text").join(ranges, "doc_id", "left").mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept string")
+    # Both joins read the same rows dealt by id, so Spark shuffles the texts once.
+    rows, whole = documents.select("doc_id", "text").where("doc_id is not null"), documents.select("doc_id", "text").where("doc_id is null")
+    joined = rows.join(ranges, "doc_id", "left").unionByName(whole, allowMissingColumns=True)
+    return joined.mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
