@@ -21,7 +21,7 @@ WINDOWS_PER_PASS = 200_000
 #: ASCII bytes that are no letters or digits (after lower-casing).
 SEPARATORS = byte_table((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
 _TO_WORDS = bytes(0x20 if SEPARATORS[b] else b for b in lower_ascii(np.arange(256, dtype=np.uint8)).tolist())
-HITS = "doc_id long, row long, n_words long, items array<string>, spans array<struct<start:int,end:int>>"
+HITS = "doc_id long, text string, n_words long, items array<string>, spans array<struct<start:int,end:int>>"
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -112,62 +112,42 @@ def find_items(documents: DataFrame, items: DataFrame, windows_per_pass: int = W
             if len(blocks[-1]) >= windows_per_pass and window not in blocks[-1]:
                 blocks.append({})
             blocks[-1].setdefault(window, set()).update(own)
-    passes = [_match(documents, windows) for windows in blocks]
-    if len(passes) == 1:
-        return passes[0].drop("row")
-    joined = passes[0]
-    for following in passes[1:]:
-        joined = joined.unionByName(following)
-    merged = joined.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-    )
-    return merged.withColumn("spans", _merge_spans("spans")).drop("row")
+    found = documents.select("doc_id", "text", *[F.expr(f"cast(array() as {kind}) {name}") for name, kind in (("items", "array<string>"), ("spans", "array<struct<start:int,end:int>>"))])
+    for windows in blocks:
+        found = _match(documents, found, windows)
+    return found.drop("text")
 
 
-def _merge_spans(column: str) -> F.Column:
-    """Join overlapping spans of a sorted array."""
-    none = F.array().cast("array<struct<start:int,end:int>>")
+def merged(spans: Iterable[tuple[int, int]]) -> list[dict[str, int]]:
+    """Ranges in order, with those joined that overlap or touch."""
+    out: list[dict[str, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1]["end"]:
+            out[-1]["end"] = max(out[-1]["end"], end)
+        else:
+            out.append({"start": start, "end": end})
+    return out
 
-    def add(done: F.Column, span: F.Column) -> F.Column:
-        last = F.try_element_at(done, F.lit(-1))
-        wider = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        return F.when(last.isNotNull() & (span["start"] <= last["end"]), F.concat(F.slice(done, 1, F.size(done) - 1), F.array(wider))).otherwise(F.concat(done, F.array(span)))
 
-    return F.aggregate(column, none, add)
-
-
-def _match(documents: DataFrame, windows: dict[tuple[bytes, ...], set[str]]) -> DataFrame:
+def _match(documents: DataFrame, found: DataFrame, windows: dict[tuple[bytes, ...], set[str]]) -> DataFrame:
+    """Add the matches of one block of windows to those of the blocks before."""
     wanted = {s for window in windows for s in shingles(window)}
-    frequency = shingle_frequency(documents, wanted) if wanted else {}
-    index = PrefixIndex(windows, frequency)
+    index = PrefixIndex(windows, shingle_frequency(documents, wanted) if wanted else {})
 
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        row = TaskContext.get().partitionId() << 40
         for batch in text_slices(batches):
-            n_words, found_items, found_spans = [], [], []
-            for text in batch.column("text").cast(pa.large_binary()).to_pylist():
+            n_words, all_items, all_spans = [], [], []
+            for text, items, spans in zip(batch.column("text").cast(pa.large_binary()).to_pylist(), batch.column("items").to_pylist(), batch.column("spans").to_pylist()):
                 own = words(text)
-                items: set[str] = set()
-                spans: list[dict] = []
-                for start, window in sorted(set(index.find(own))):
-                    items |= windows[window]
-                    if spans and start <= spans[-1]["end"]:
-                        spans[-1]["end"] = max(spans[-1]["end"], start + len(window))
-                    else:
-                        spans.append({"start": start, "end": start + len(window)})
+                hits = set(index.find(own))
                 n_words.append(len(own))
-                found_items.append(sorted(items))
-                found_spans.append(spans)
+                all_items.append(sorted(set(items).union(*(windows[window] for _, window in hits))))
+                all_spans.append(merged([(s["start"], s["end"]) for s in spans] + [(start, start + len(window)) for start, window in hits]))
             span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-            columns = [batch.column("doc_id").cast(pa.int64()), pa.array(range(row, row + batch.num_rows), pa.int64()), pa.array(n_words, pa.int64()), pa.array(found_items, pa.list_(pa.string())), pa.array(found_spans, pa.list_(span))]
+            columns = [batch.column("doc_id").cast(pa.int64()), batch.column("text"), pa.array(n_words, pa.int64()), pa.array(all_items, pa.list_(pa.string())), pa.array(all_spans, pa.list_(span))]
             yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in HITS.split(", ")])
-            row += batch.num_rows
 
-    return documents.select("doc_id", "text").mapInArrow(match, HITS)
+    return found.mapInArrow(match, HITS)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

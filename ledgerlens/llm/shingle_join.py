@@ -87,9 +87,10 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     sets = stored(documents.select("doc_id", "text").mapInArrow(summarise, SETS), "shingle-sets")
     same = ["n_shingles", "h1", "h2"]
     firsts = sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("doc_id"))
-    tokens = sets.join(firsts, [*same, "doc_id"]).select("doc_id", "n_shingles", "home", F.explode("prefix").alias("token"))
+    one_each = sets.join(firsts, [*same, "doc_id"])
+    tokens = one_each.select("doc_id", F.explode("prefix").alias("token"))
     shared = tokens.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("token")
-    matrix = stored(tokens.join(shared, "token"), "token-groups")
+    matrix = stored(tokens.join(shared, "token").join(one_each.select("doc_id", "n_shingles", "home"), "doc_id"), "token-groups")
     # A partner has at least ``percent`` of a set's shingles, so both have to share SHARED unless one may be too small for that.
     small = F.col("n_shingles") * percent * percent < SHARED * 10_000
     columns = matrix.select("token", F.col("home").alias("group")).distinct()
