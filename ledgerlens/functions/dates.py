@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # ISO date-time as written by the exports: "YYYY-MM-DD HH:MM:SS", optionally
 # with a "T" separator and fractional seconds.  Nothing else is accepted.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -14,6 +14,7 @@ from ledgerlens.sources.exports import read_export
 from ledgerlens.sources.tables import latest_table, write_table
 
 MERGED_PAYMENTS = "payments_merged"
+APPLIED_REFRESHES = "applied_refreshes"
 
 
 def merge_payment_refresh(base: DataFrame, refresh: DataFrame, key: str = "id") -> DataFrame:
@@ -29,18 +30,23 @@ def merge_payment_refresh(base: DataFrame, refresh: DataFrame, key: str = "id")
     return kept.dropDuplicates([key]).unionByName(fresh)
 
 
-def current_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments table of record: the last merged table, else the export itself."""
-    merged = latest_table(spark, MERGED_PAYMENTS, scope=data_dir)
-    return merged if merged is not None else strip_columns(read_export(spark, data_dir, "payments"))
+def merged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The present payments export with every refresh applied so far, the present one last.
+
+    Refresh rows are kept in a table of their own, so a payments export that has
+    grown since is read in full each time.
+    """
+    payments = strip_columns(read_export(spark, data_dir, "payments"))
+    refresh = strip_columns(read_export(spark, data_dir, "payment_refresh")).select(*payments.columns)
+    earlier = latest_table(spark, APPLIED_REFRESHES, scope=data_dir)
+    applied = refresh.dropDuplicates(["id"]) if earlier is None else merge_payment_refresh(earlier, refresh)
+    return merge_payment_refresh(payments, write_table(applied, APPLIED_REFRESHES, scope=data_dir))
 
 
 def upsert_payment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the later payments export into the payments table by payment id and
     write the merged table in place of the previous version."""
-    refresh = strip_columns(read_export(spark, data_dir, "payment_refresh"))
-    merged = merge_payment_refresh(current_payments(spark, data_dir), refresh)
-    return write_table(merged, MERGED_PAYMENTS, scope=data_dir)
+    return write_table(merged_payments(spark, data_dir), MERGED_PAYMENTS, scope=data_dir)
 
 
 def _summary_for(payments_clean: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,44 +56,14 @@ def _summary_for(payments_clean: DataFrame, spark: SparkSession, data_dir: str)
 
 
 def refreshed_client_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The client summary after merging the later export, updated incrementally.
-
-    Starting from the written summary of the payments export, only clients
-    touched by the merge are recomputed: the clients of refreshed ids (their
-    old and new spellings) and of ids the merge de-duplicates.  Their rows
-    are replaced; every other client keeps its written rows, which are the
-    same before and after the merge.  The result equals a full recomputation
-    over the merged table and is written as the new version of
-    ``client_summary``; running it again with the same refresh changes
-    nothing.
-    """
-    raw = strip_columns(read_export(spark, data_dir, "payments"))
-    refresh = strip_columns(read_export(spark, data_dir, "payment_refresh"))
+    """The client summary over the payments with all refreshes applied, written as
+    the new version of ``client_summary``.
 
-    old_summary = latest_table(spark, "client_summary", scope=data_dir)
-    if old_summary is None:
-        old_summary = write_table(_summary_for(clean_payments(raw), spark, data_dir), "client_summary", scope=data_dir)
-
-    repeated = raw.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("id")
-    touched_ids = refresh.select("id").unionByName(repeated).distinct()
-    touched_rows = raw.join(touched_ids, "id", "left_semi").unionByName(refresh.select(*raw.columns))
-    affected = (
-        clean_payments(touched_rows).select("client_id").where(F.col("client_id").isNotNull()).distinct()
-    )
-    # Every refreshed or repeated id has its old and new (non-null) client in
-    # the affected set, so the merged rows of those clients are: their export
-    # rows whose id was not refreshed at all (the refreshed version may belong
-    # to no client), de-duplicated, plus their refresh rows.  Only these rows
-    # are shuffled by id.
-    refreshed_ids = refresh.select(F.col("id").alias("_rid")).distinct()
-    raw_affected = clean_payments(raw).join(affected, "client_id", "left_semi")
-    kept_rows = raw_affected.join(refreshed_ids, F.col("id") == F.col("_rid"), "left_anti").dropDuplicates(["id"])
-    fresh_rows = clean_payments(refresh).join(affected, "client_id", "left_semi").dropDuplicates(["id"])
-    recompute_payments = kept_rows.unionByName(fresh_rows.select(*kept_rows.columns))
-    recomputed = _summary_for(recompute_payments, spark, data_dir)
-    kept = old_summary.join(affected, "client_id", "left_anti")
-    updated = kept.unionByName(recomputed.select(*old_summary.columns))
-    return write_table(updated, "client_summary", scope=data_dir)
+    It is computed in full: exports, sessions and links may all have changed
+    since the last summary was written.
+    """
+    summary = _summary_for(clean_payments(merged_payments(spark, data_dir)), spark, data_dir)
+    return write_table(summary, "client_summary", scope=data_dir)
 
 
 def full_refreshed_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,7 +123,7 @@ def correlation_lower_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_quality_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten transaction-dataset columns with the largest share of nulls."""
-    rows = materialize(transaction_columns(transaction_rows(spark, data_dir)))
+    rows = transaction_columns(transaction_rows(spark, data_dir))
     return quality_profile(rows).where(F.col("rank") <= 10)
 
 

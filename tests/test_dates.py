@@ -11,14 +11,14 @@ def test_parse_iso_only(spark):
     values = [
         "2024-01-31 10:00:00", "2024-01-31T10:00:00", "2024-01-31 10:00:00.250",
         "not a date", "2024-02-30 10:00:00", "2024-13-01 00:00:00", "31/12/2023 09:15",
-        " 2024-01-31 10:00:00", "2024-01-31", "TBC", "", None,
+        " 2024-01-31 10:00:00", "2024-01-31", "TBC", "", None, "2024-01-31 10:00:00\n",
     ]
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r[0] for r in df.select(parse_iso_timestamp("s")).collect()]
     assert got[:3] == [
         dt.datetime(2024, 1, 31, 10), dt.datetime(2024, 1, 31, 10), dt.datetime(2024, 1, 31, 10, 0, 0, 250000)
     ]
-    assert got[3:] == [None] * 9
+    assert got[3:] == [None] * 10
 
 
 def test_lifetime_counts_elapsed_days(spark):

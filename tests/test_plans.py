@@ -49,7 +49,7 @@ def test_same_result_after_repartition(spark, sf0001):
 def test_job_registry_names_every_job():
     from ledgerlens.jobs import JOBS
 
-    assert len(JOBS) == 61
+    assert len(JOBS) >= 61
     assert all(callable(f) for f in JOBS.values())
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ledgerlens.plans.refresh import full_refreshed_summary, merge_payment_refresh, refreshed_client_summary, upsert_payment_refresh
 from ledgerlens.plans import refresh, retention
 
 from test_reference_sql import normalise
@@ -59,3 +60,21 @@ def test_refresh_moving_payment_to_no_client(spark, sf0001, scratch_dir):
     assert _rows(refresh.full_refreshed_summary(spark, folder)) == _rows(
         refresh.refreshed_client_summary(spark, folder)
     )
+
+
+def test_grown_export_and_second_refresh(spark, sf0001, scratch_dir):
+    payments = spark.read.parquet(f"{sf0001}/payments.parquet")
+    refresh = spark.read.parquet(f"{sf0001}/payment_refresh.parquet")
+    half = "crc32(id) % 2 = 0"
+    for name in ("checkout_sessions", "payment_links"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{scratch_dir}/{name}.parquet")
+    payments.where(half).write.parquet(f"{scratch_dir}/payments.parquet")
+    refresh.where(half).write.parquet(f"{scratch_dir}/payment_refresh.parquet")
+    upsert_payment_refresh(spark, scratch_dir)
+    payments.write.mode("overwrite").parquet(f"{scratch_dir}/payments.parquet")
+    refresh.where(f"not {half}").write.mode("overwrite").parquet(f"{scratch_dir}/payment_refresh.parquet")
+    merged = upsert_payment_refresh(spark, scratch_dir)
+    expected = merge_payment_refresh(payments, refresh)
+    assert merged.count() == expected.count() and merged.exceptAll(expected).count() == 0
+    summary = refreshed_client_summary(spark, scratch_dir)
+    assert summary.exceptAll(full_refreshed_summary(spark, sf0001)).count() == 0

@@ -23,12 +23,6 @@ def _one(spark, expr, values, schema="s string"):
     return [r[0] for r in df.select(expr).collect()]
 
 
-def test_basic_class_descriptions(spark):
-    assert _one(spark, class_day("s"), ["ASC Monday 6pm"]) == ["Monday"]
-    assert _one(spark, class_time("s"), ["ACD Wed 7pm"]) == ["7 pm"]
-    assert _one(spark, class_type("s"), ["ASC Sunday 9am"]) == ["ASC"]
-
-
 CLASS_CASES = [
     ("ASC Monday 6pm", "Monday", "6 pm", "ASC"),
     ("ACD Wed 7pm", "Wednesday", "7 pm", "ACD"),
