@@ -18,7 +18,7 @@ TOKEN_LIMIT = 2048
 #: Words are dealt to so many buckets for each shuffle partition; one task counts one bucket at a time.
 BUCKETS_PER_PARTITION = 2
 #: Text that becomes one block of word frequencies.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 ENCODE_AT_ONCE = 10_000
 #: Blanks and line feeds always end a pre-token.
 BLANKS = byte_table((0x0A, 0x0A), (0x20, 0x20))
