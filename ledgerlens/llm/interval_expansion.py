@@ -8,24 +8,29 @@ import numpy as np
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes sorted by their first ``depth`` symbols at least (0 ends a text and sorts first)."""
     n = len(text)
-    # Eight symbols at a time make the first keys; each round then doubles the length that is sorted.
-    padded = np.concatenate([text.astype(np.uint64), np.zeros(8, np.uint64)])
+    # Seven symbols at a time make the first keys; each round then doubles the length that is sorted.
+    padded = np.concatenate([text.astype(np.uint64), np.zeros(7, np.uint64)])
     key = np.zeros(n, np.uint64)
     for i in range(7):
         key = key << np.uint64(9) | padded[i : i + n]
-    length = 7
-    while True:
-        order = np.argsort(key, kind="stable")
-        ordered = key[order]
-        new = np.append(True, ordered[1:] != ordered[:-1])
-        if length >= depth or new.all():
-            return order
-        rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(new).astype(np.uint64)
-        following = np.zeros(n, np.uint64)
-        following[: max(n - length, 0)] = rank[length:]
-        key = rank << np.uint64(32) | following
+    order = np.argsort(key)
+    new = np.ones(n + 1, bool)
+    new[1:n] = np.diff(key[order]) != 0
+    rank = np.zeros(n + depth + 7, np.uint64)  # the row where the suffixes with the same beginning start
+    rank[order] = np.maximum.accumulate(np.where(new[:n], np.arange(n), 0))
+    tied, length = np.arange(n), 7
+    while length < depth:
+        tied = tied[~(new[tied] & new[tied + 1])]
+        if not len(tied):
+            break
+        suffixes = order[tied]
+        key = rank[suffixes] << np.uint64(32) | rank[np.minimum(suffixes + length, n)]
+        by_key = np.argsort(key)
+        order[tied] = suffixes = suffixes[by_key]
+        new[tied[1:]] = np.diff(key[by_key]) != 0
+        rank[suffixes] = np.maximum.accumulate(np.where(new[tied], tied, 0))
         length *= 2
+    return order
 
 
 def repeated_starts(text: np.ndarray, least: int) -> np.ndarray:
@@ -41,7 +46,7 @@ def repeated_starts(text: np.ndarray, least: int) -> np.ndarray:
     """
     n = len(text)
     order = suffix_order(text, least)
-    before = text[order - 1]
+    before, begins = text[order - 1], text[order]
     # Place of each row after its preceding symbol is put in front.
     to = np.empty(n, np.int64)
     to[np.argsort(before, kind="stable")] = np.arange(n)
@@ -54,13 +59,12 @@ def repeated_starts(text: np.ndarray, least: int) -> np.ndarray:
         size = high - low
         owner = np.repeat(np.arange(len(low)), size)
         rows = np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
-        # Rows of one interval with equal preceding symbols stay neighbours.
-        by_symbol = np.argsort(owner * 512 + before[rows], kind="stable")
-        key = (owner * 512 + before[rows])[by_symbol]
-        first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        count = np.diff(np.append(first, len(key)))
-        low = to[rows[by_symbol[first]]]
-        high = low + count
+        # In their new places, rows of one interval with equal preceding symbols are neighbours.
+        placed = np.sort(to[rows] << 32 | owner)
+        place, owner = placed >> 32, placed & 0xFFFFFFFF
+        first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (begins[place[1:]] != begins[place[:-1]])))
+        low = place[first]
+        high = low + np.diff(np.append(first, len(place)))
         fresh = ~short[high] | ~short[low]
         short[high] = short[low] = True
         low, high = low[fresh], high[fresh]
