@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import exports, modelling, primary, refresh, retention, run, unified
+from ledgerlens.plans import exports, modelling, monitoring, primary, refresh, retention, run, unified
 from ledgerlens.streaming import link_daily, refresh_stream, retention_stream, unified_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -58,6 +58,10 @@ JOBS: dict[str, Job] = {
     "unified_correlation_matrix": unified.unified_correlation_matrix,
     "correlation_lower_triangle": unified.correlation_lower_triangle,
     "transaction_quality_top10": unified.transaction_quality_top10,
+    "refund_rate_by_month": monitoring.refund_rate_by_month,
+    "client_session_conversion": monitoring.client_session_conversion,
+    "monthly_cohort_retention": monitoring.monthly_cohort_retention,
+    "abandoned_checkout_recovery": monitoring.abandoned_checkout_recovery,
     "upsert_payment_refresh": refresh.upsert_payment_refresh,
     "refreshed_client_summary": refresh.refreshed_client_summary,
     "one_hot_client_categories": modelling.one_hot_client_categories,

@@ -7,16 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import q
 
-# A side is broadcast only when it has at most this many rows; beyond it the
-# join falls back to a shuffle join planned by Spark.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a bounded count shows it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def attach_payment_links(
     payments: DataFrame,
@@ -29,14 +19,13 @@ def attach_payment_links(
 
     ``columns`` maps payment_links columns to output names (default:
     ``name`` -> ``link_name``).  Link ids are unique, so no payment row
-    multiplies; a null or unknown link id gives nulls.  The link table is
-    a fixed-size dimension and is broadcast after its size is checked.
+    multiplies; a null or unknown link id gives nulls.  Spark picks the join by
+    the size of the link table in bytes.
     """
     columns = columns or {"name": "link_name"}
     right = links.select(
         q("id").alias("_link_id"), *[q(src).alias(dst) for src, dst in columns.items()]
     )
-    right = broadcast_if_small(right)
     return payments.join(right, q(link_key) == F.col("_link_id"), "left").drop("_link_id")
 
 

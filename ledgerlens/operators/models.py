@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.config import FOREST_MAX_DEPTH, FOREST_TREES, LOGISTIC_MAX_ITER, RANDOM_STATE, TEST_SIZE
+from ledgerlens.config import FOREST_MAX_DEPTH, FOREST_TRAIN_ROWS, FOREST_TREES, LOGISTIC_MAX_ITER, RANDOM_STATE, TEST_SIZE
 from ledgerlens.operators.cleaning import q
 from ledgerlens.operators.stats import Indicator, indicator_value
 
@@ -155,17 +155,30 @@ def stable_layout(df: DataFrame, key_columns: Sequence[str], partitions: int | N
     without this two fits with the same seed can differ.  Rows are
     hash-partitioned on the key and sorted by the key inside each partition.
     The partition count follows from the row count (about 100,000 rows per
-    partition, at most the shuffle setting), so it is the same on every run
-    over the same rows, and small training sets are not spread thin.
+    partition) and nothing else, so it is the same on every cluster, and small
+    training sets are not spread thin.
     """
     if partitions is None:
-        cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(1, min(cap, math.ceil(df.count() / ROWS_PER_TRAINING_PARTITION)))
+        partitions = max(1, math.ceil(df.count() / ROWS_PER_TRAINING_PARTITION))
     n = partitions
     keys = [q(k) for k in key_columns]
     return df.repartition(n, *keys).sortWithinPartitions(*keys)
 
 
+def training_sample(
+    train: DataFrame, key_columns: Sequence[str], max_rows: int = FOREST_TRAIN_ROWS, seed: int = RANDOM_STATE
+) -> DataFrame:
+    """About ``max_rows`` of the training rows, or all when there are fewer.
+
+    The trees of a forest grow with the rows they are fitted on and are held on
+    Spark's driver, so the rows need a bound.  They are chosen by a seeded hash
+    of their key: the same rows on every run.
+    """
+    share = min(1.0, max_rows / max(train.count(), 1))
+    place = F.pmod(F.xxhash64(F.lit(seed), F.lit("forest"), *[q(k) for k in key_columns]), F.lit(1_000_000))
+    return train.where(place < share * 1_000_000)
+
+
 def fit_logistic(train: DataFrame, max_iter: int = LOGISTIC_MAX_ITER) -> LogisticRegressionModel:
     """L2-regularised logistic regression: minimises sum of log-losses + 1/2 |w|^2.
 

@@ -249,49 +249,29 @@ def chi2_survival(x: float, dof: int) -> float:
     return math.exp(log_front) * h
 
 
-MAX_CONTINGENCY_CELLS = 1_000_000
-
-
 def chi_square_test(df: DataFrame, row_col: str, col_col: str) -> DataFrame:
     """Chi-square test of independence of two columns, one output row per cell.
 
-    The counts are aggregated on the cluster; only the contingency table,
-    whose size is the product of the two columns' distinct counts, is
-    brought to the driver to compute margins, expected counts and the test.
-    Yates' continuity correction applies when there is one degree of freedom;
-    with none, chi2 is 0 and the p-value 1.
+    Margins, expected counts and the statistic are computed on the cluster; only
+    totals reach the driver, for the p-value.  The result has a cell for every
+    pair of values, also for pairs that never occur.  Yates' continuity
+    correction applies when there is one degree of freedom; with none, chi2 is 0
+    and the p-value 1.
     """
-    spark = df.sparkSession
-    counts = contingency_counts(df, row_col, col_col)
-    cells = counts.limit(MAX_CONTINGENCY_CELLS + 1).collect()
-    if len(cells) > MAX_CONTINGENCY_CELLS:
-        raise ValueError("contingency table too large for a chi-square test")
-    observed = {(r[row_col], r[col_col]): int(r["observed"]) for r in cells}
-    rows = sorted({k[0] for k in observed})
-    cols = sorted({k[1] for k in observed})
-    n = sum(observed.values())
-    row_tot = {r: sum(observed.get((r, c), 0) for c in cols) for r in rows}
-    col_tot = {c: sum(observed.get((r, c), 0) for r in rows) for c in cols}
-    dof = (len(rows) - 1) * (len(cols) - 1)
-    out = []
-    chi2 = 0.0
-    for r in rows:
-        for c in cols:
-            o = observed.get((r, c), 0)
-            e = row_tot[r] * col_tot[c] / n
-            d = abs(o - e)
-            if dof == 1:
-                d = max(d - 0.5, 0.0)
-            if dof > 0:
-                chi2 += d * d / e
-            out.append((r, c, o, e))
-    p_value = 1.0 if dof == 0 else chi2_survival(chi2, dof)
-    if dof == 0:
-        chi2 = 0.0
-    row_type = df.schema[row_col].dataType.simpleString()
-    col_type = df.schema[col_col].dataType.simpleString()
-    schema = (
-        f"{row_col} {row_type}, {col_col} {col_type}, observed bigint, expected double, "
-        "chi2 double, p_value double, dof int"
+    counts = contingency_counts(df, row_col, col_col).checkpoint()
+    rows = counts.groupBy(q(row_col)).agg(F.sum("observed").alias("_in_row"))
+    columns = counts.groupBy(q(col_col)).agg(F.sum("observed").alias("_in_column"))
+    size = counts.agg(F.sum("observed").alias("n"), F.count_distinct(q(row_col)).alias("rows"), F.count_distinct(q(col_col)).alias("columns")).first()
+    dof = max(size["rows"] - 1, 0) * max(size["columns"] - 1, 0)
+    expected = F.col("_in_row").cast("double") * F.col("_in_column") / F.lit(float(size["n"] or 1))
+    cells = rows.crossJoin(columns).join(counts, [row_col, col_col], "left").select(
+        q(row_col), q(col_col), F.coalesce("observed", F.lit(0).cast("bigint")).alias("observed"), expected.alias("expected")
     )
-    return spark.createDataFrame([(r, c, o, e, chi2, p_value, dof) for r, c, o, e in out], schema)
+    chi2 = 0.0
+    if dof:
+        distance = F.abs(F.col("observed") - F.col("expected"))
+        if dof == 1:
+            distance = F.greatest(distance - 0.5, F.lit(0.0))
+        chi2 = cells.agg(F.sum(distance * distance / F.col("expected"))).first()[0]
+    p_value = chi2_survival(chi2, dof)
+    return cells.select("*", F.lit(chi2).alias("chi2"), F.lit(p_value).alias("p_value"), F.lit(dof).alias("dof"))

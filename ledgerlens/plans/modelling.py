@@ -21,6 +21,7 @@ from ledgerlens.operators.models import (
     score,
     stable_layout,
     stratified_split,
+    training_sample,
 )
 from ledgerlens.operators.reports import top_k
 from ledgerlens.operators.stats import Indicator, category_vocabulary, indicator_features, one_hot_long
@@ -118,7 +119,11 @@ def train_from_inputs(inputs: ModelInputs, *, logistic: bool = True, forest: boo
     train = stable_layout(data.where(~F.col("is_test")), KEYS).persist()
     test = data.where(F.col("is_test"))
     lr = fit_logistic(train) if logistic else None
-    rf = fit_forest(train) if forest else None
+    rf = None
+    if forest:
+        sample = training_sample(train, KEYS)
+        log.info("forest fitted on %d of %d training rows", sample.count(), train.count())
+        rf = fit_forest(sample)
     return TrainedModels(inputs, split, train, test, lr, rf)
 
 

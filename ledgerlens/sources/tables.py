@@ -127,3 +127,18 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
+
+
+def replace_table(df: DataFrame, name: str, written: list[str], *, scope: str | None = None) -> None:
+    """Write a new version of table ``name`` and forget older ones of the same run.
+
+    ``written`` lists the versions that this run wrote.  The newest two stay, as
+    the last write may still be reading the one before; versions of other runs
+    are never touched.
+    """
+    spark = df.sparkSession
+    write_table(df, name, scope=scope)
+    written.append(latest_table_path(spark, name, scope))
+    while len(written) > 2:
+        fs, path = _fs(spark, written.pop(0))
+        fs.delete(path, True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.sources.exports import export_path
-from ledgerlens.sources.tables import latest_table, table_dir, write_table
+from ledgerlens.sources.tables import latest_table, replace_table, table_dir
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -83,21 +83,34 @@ def upsert_sink(
     The merge writes a new version of the table, so a batch replayed after a
     failure rewrites the same values.
     """
+    written: list[str] = []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = finish(batch) if finish else batch
         current = latest_table(spark, table, scope=data_dir)
-        write_table(upsert_by_keys(current, rows, keys), table, scope=data_dir)
+        replace_table(upsert_by_keys(current, rows, keys), table, written, scope=data_dir)
 
     return sink
 
 
 def run_to_completion(stream: DataFrame, sink, checkpoint: str, *, output_mode: str = "update") -> None:
-    """Process everything available now, in as many micro-batches as needed, then stop."""
+    """Process everything available now, in as many micro-batches as needed, then stop.
+
+    Each batch is kept while the sink works, so that its stateful steps run once
+    however often the sink reads it.
+    """
+
+    def kept(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(sink)
+        .foreachBatch(kept)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

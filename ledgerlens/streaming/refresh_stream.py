@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.plans.refresh import merge_payment_refresh
 from ledgerlens.operators.cleaning import strip_columns
 from ledgerlens.sources.exports import PAYMENTS_SCHEMA, read_export
-from ledgerlens.sources.tables import latest_table, write_table
+from ledgerlens.sources.tables import latest_table, replace_table
 from ledgerlens.streaming.common import checkpoint_location, read_export_stream, run_to_completion
 
 TABLE = "payments_upserted_stream"
@@ -26,11 +26,13 @@ def stream_refresh_upsert(
         spark, data_dir, "payment_refresh", PAYMENTS_SCHEMA, max_files_per_trigger=max_files_per_trigger
     )
 
+    written: list[str] = []
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         current = latest_table(spark, TABLE, scope=data_dir)
         if current is None:
             current = strip_columns(read_export(spark, data_dir, "payments"))
-        write_table(merge_payment_refresh(current, strip_columns(batch)), TABLE, scope=data_dir)
+        replace_table(merge_payment_refresh(current, strip_columns(batch)), TABLE, written, scope=data_dir)
 
     run_to_completion(stream, merge, checkpoint_location(spark, data_dir, TABLE), output_mode="append")
     out = latest_table(spark, TABLE, scope=data_dir)

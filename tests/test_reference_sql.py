@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from ledgerlens.plans import exports, primary, refresh, retention, unified
+from ledgerlens.plans import exports, monitoring, primary, refresh, retention, unified
 from ledgerlens.streaming import link_daily, refresh_stream, retention_stream, unified_stream
 
 CASES = [
@@ -46,6 +46,10 @@ CASES = [
     (exports.link_payment_totals, exports.LINK_PAYMENT_TOTALS_SQL),
     (unified.load_unified_payments, unified.LOAD_UNIFIED_PAYMENTS_SQL),
     (unified.client_level_unified, unified.CLIENT_LEVEL_UNIFIED_SQL),
+    (monitoring.refund_rate_by_month, monitoring.REFUND_RATE_BY_MONTH_SQL),
+    (monitoring.client_session_conversion, monitoring.CLIENT_SESSION_CONVERSION_SQL),
+    (monitoring.monthly_cohort_retention, monitoring.MONTHLY_COHORT_RETENTION_SQL),
+    (monitoring.abandoned_checkout_recovery, monitoring.ABANDONED_CHECKOUT_RECOVERY_SQL),
     (refresh.upsert_payment_refresh, refresh.UPSERT_PAYMENT_REFRESH_SQL),
     (refresh.refreshed_client_summary, refresh.REFRESHED_CLIENT_SUMMARY_SQL),
     (link_daily.stream_link_daily_payments, link_daily.STREAM_LINK_DAILY_PAYMENTS_SQL),
@@ -95,7 +99,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 
 
 @pytest.mark.parametrize(
-    "job,sql", CASES[:12] + CASES[20:34], ids=[c[0].__name__ for c in CASES[:12] + CASES[20:34]]
+    "job,sql", CASES[:12] + CASES[20:38], ids=[c[0].__name__ for c in CASES[:12] + CASES[20:38]]
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
     compare(spark, odd, job, sql)

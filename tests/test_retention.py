@@ -17,18 +17,23 @@ def _summary(spark, rows, schema=TX_SCHEMA):
     return {(r["client_id"], r["postcode"]): r for r in out.collect()}
 
 
-def test_summary_for_repeat_and_refunded_clients(spark):
-    # Made-up clients for the test.
+def test_outcomes_of_three_kinds_of_clients(spark):
+    # Clients and payments made up for the test.
     rows = [
-        ("a@example.com", "SE23", dt.datetime(2024, 1, 1), 100, 0, "1"),
-        ("a@example.com", "SE23", dt.datetime(2024, 2, 1), 100, 0, "2"),
-        ("b@example.com", "SE24", dt.datetime(2024, 3, 1), 100, 100, "3"),
+        ("nell@mail.test", "BR1", dt.datetime(2023, 2, 10, 9, 30), 35, 0, "n1"),
+        ("nell@mail.test", "BR1", dt.datetime(2023, 3, 27, 9, 29), 40, 0, "n2"),
+        ("nell@mail.test", "BR1", dt.datetime(2023, 2, 24, 18, 0), 35, None, "n3"),
+        ("omar", "SW2", dt.datetime(2023, 6, 5), 48, 12, "o1"),
+        ("pia", "SE6", dt.datetime(2023, 9, 1), 20, 20, "p1"),
+        ("pia", "SE6", dt.datetime(2023, 9, 16), 20, 0, "p2"),
     ]
-    got = _summary(spark, rows)
-    a, b = got[("a@example.com", "SE23")], got[("b@example.com", "SE24")]
-    assert a["payments_count"] == 2 and a["outcome"] == "Cancelled" and a["missed_payment"] == 0
-    assert a["total_amount_paid"] == 200.0 and a["lifetime_months"] == 1.03
-    assert b["missed_payment"] == 1 and b["outcome"] == "Refunded" and b["lifetime_months"] == 0.0
+    fields = ("payments_count", "total_amount_paid", "refunded_amount", "lifetime_months", "outcome", "missed_payment")
+    got = {client: tuple(row[f] for f in fields) for (client, _), row in _summary(spark, rows).items()}
+    assert got == {
+        "nell@mail.test": (3, 110.0, 0.0, 1.47, "Cancelled", 0),  # 44 whole days
+        "omar": (1, 48.0, 12.0, 0.0, "Refunded", 1),
+        "pia": (2, 40.0, 20.0, 0.5, "Active", 1),
+    }
 
 
 def test_summary_edge_cases(spark):

@@ -126,3 +126,12 @@ def test_customer_correlation_matches_pandas(spark, sf001):
             assert r["correlation"] is None
         else:
             assert r["correlation"] == pytest.approx(w, abs=1e-9)
+
+
+def test_chi_square_of_a_large_table(spark):
+    rows = spark.range(1_100).selectExpr("id as a", "id as b")
+    out = chi_square_test(rows, "a", "b")
+    first = out.first()
+    # Every value pairs with itself only, so chi2 is n * (categories - 1).
+    assert out.count() == 1_100**2 and first["dof"] == 1_099**2
+    assert abs(first["chi2"] - 1_100 * 1_099) < 1e-3

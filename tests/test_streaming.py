@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerlens.plans import refresh, retention, unified
+from ledgerlens.sources.tables import latest_table, replace_table, table_dir, write_table
 from ledgerlens.streaming import link_daily, refresh_stream, retention_stream, unified_stream
+from ledgerlens.streaming.common import run_to_completion
 from ledgerlens.streaming.link_daily import STREAM_LINK_DAILY_PAYMENTS_SQL
 
 from test_reference_sql import normalise
@@ -109,3 +111,29 @@ def test_refresh_stream_upserts_and_replays_safely(spark, export_folder):
     assert _rows(merged) == _rows(expected.select(*merged.columns))
     assert merged.select("id").distinct().count() == merged.count()
     assert _rows(refresh_stream.stream_refresh_upsert(spark, live)) == _rows(merged)
+
+
+def test_a_run_keeps_only_its_newest_versions(spark, scratch_dir):
+    written, earlier = [], write_table(spark.range(1), "numbers", scope=scratch_dir)
+    for n in range(2, 6):
+        replace_table(spark.range(n), "numbers", written, scope=scratch_dir)
+    assert latest_table(spark, "numbers", scope=scratch_dir).count() == 5
+    folders = [f for f in os.listdir(table_dir(spark, "numbers", scratch_dir)) if f.startswith("v")]
+    assert len(folders) == 3 and earlier.count() == 1
+
+
+def test_each_batch_is_evaluated_once(spark, scratch_dir):
+    spark.range(10).write.parquet(f"{scratch_dir}/in")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for batch in rows:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def read_twice(batch, batch_id):
+        assert batch.count() == batch.distinct().count() == 10
+
+    stream = spark.readStream.schema("id long").parquet(f"{scratch_dir}/in").mapInArrow(count, "id long")
+    run_to_completion(stream, read_twice, f"{scratch_dir}/progress", output_mode="append")
+    assert seen.value == 10

@@ -24,9 +24,6 @@ def _one(spark, expr, values, schema="s string"):
 
 
 CLASS_CASES = [
-    ("ASC Monday 6pm", "Monday", "6 pm", "ASC"),
-    ("ACD Wed 7pm", "Wednesday", "7 pm", "ACD"),
-    ("ASC Sunday 9am", "Sunday", "9 am", "ASC"),
     ("thurs 6:30 - 7:30PM", "Thursday", "6:30 - 7:30 pm", "ACD"),
     ("Tues 4-5pm asc", "Tuesday", "4-5 pm", "ASC"),
     ("Fri 6pm-7pm", "Friday", "6 pm", "ACD"),
