@@ -16,9 +16,9 @@ from ledgerlens.llm.small_world import BATCH, SmallWorld
 LEAST_COSINE = 0.98
 #: Vectors of one graph; labels with more are cut into several shards.
 SHARD_ROWS = 8_192
-#: First beam, and the vectors per shard pair whose links are recounted by comparing them with the whole shard.
 BEAM = 32
-AUDIT_ROWS = 64
+#: Queries with links that an audit compares with the whole shard; where fewer have any, it compares all queries.
+AUDIT_LINKED = 1_024
 AUDIT_RECALL = 0.999
 #: Rounding of single precision that the search allows for; the exact check follows in double precision.
 SLACK = 1e-4
@@ -36,16 +36,55 @@ def _unit(binary: bytes, size: int) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def _beam_parts(graph: SmallWorld, queries: np.ndarray, least: float, beam: int, same: bool) -> np.ndarray:
-    """The part (smallest place) of every query, then of every node, as far as a beam search links them."""
-    itself = np.arange(len(queries) if same else 0)
-    pairs = [(itself, len(queries) + itself)]
+def _beam_links(graph: SmallWorld, queries: np.ndarray, least: float, beam: int) -> np.ndarray:
+    """Links (query, node) that a beam search finds, in two rows."""
+    pairs = [np.zeros((2, 0), np.int64)]
     for first in range(0, len(queries), BATCH):
-        nodes, sims = graph.search(queries[first : first + BATCH], beam)
+        nodes, sims = graph.search(queries[first : first + BATCH].astype(np.float32), beam)
         row, column = np.nonzero((sims >= least - SLACK) & (nodes >= 0))
-        pairs.append((first + row, len(queries) + nodes[row, column]))
-    query, node = (np.concatenate(x) for x in zip(*pairs))
-    return local_components(len(queries) + len(graph.vectors), query, node)
+        pairs.append(np.stack([first + row, nodes[row, column]]))
+    return np.concatenate(pairs, axis=1)
+
+
+def _compare(index: np.ndarray, copies: np.ndarray, queries: np.ndarray, least: float, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Linked nodes of every query, the same counted with copies, and the parts, from all cosines inside what ``pairs`` join."""
+    found = local_components(len(queries) + len(index), pairs[0], len(queries) + pairs[1])
+    linked_nodes, counts, parts = np.zeros(len(queries), np.int64), np.zeros(len(queries), np.int64), np.arange(len(found))
+    order = np.argsort(found, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(found[order])) + 1):
+        asked, nodes = own[own < len(queries)], own[own >= len(queries)]
+        if len(asked) and len(nodes):
+            linked = queries[asked] @ index[nodes - len(queries)].T >= least
+            linked_nodes[asked] = linked.sum(axis=1)
+            counts[asked] = linked @ copies[nodes - len(queries)]
+            before = None
+            while before is None or (before != parts[own]).any():
+                before = parts[own]
+                parts[asked] = np.minimum(parts[asked], np.where(linked, parts[nodes], len(parts)).min(axis=1))
+                parts[nodes] = np.minimum(parts[nodes], np.where(linked.T, parts[asked], len(parts)).min(axis=1))
+    return linked_nodes, counts, parts
+
+
+def _audit(index: np.ndarray, queries: np.ndarray, least: float, same: bool, linked_nodes: np.ndarray) -> tuple[float, np.ndarray, bool]:
+    """The share of its links that a linked query has on average, the links of those that lack some, and whether all queries were drawn.
+
+    Every linked query weighs the same, so that large groups don't hide what
+    small ones lack.  A node's link to itself counts for nothing.
+    """
+    shares, missed = [], [np.zeros((2, 0), np.int64)]
+    order = np.random.default_rng(0).permutation(len(queries))
+    for first in range(0, len(order), BATCH):
+        drawn = order[first : first + BATCH]
+        near = queries[drawn] @ index.T >= least
+        if same:
+            near[np.arange(len(drawn)), drawn] = False
+        true, found = near.sum(axis=1), linked_nodes[drawn] - same
+        shares += (found[true > 0] / true[true > 0]).tolist()
+        row, node = np.nonzero(near & (found < true)[:, None])
+        missed.append(np.stack([drawn[row], node]))
+        if len(shares) >= AUDIT_LINKED:
+            break
+    return float(np.mean(shares or [1.0])), np.concatenate(missed, axis=1), first + BATCH >= len(order)
 
 
 def search_shard(index: np.ndarray, copies: np.ndarray, queries: np.ndarray, least: float, same: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -55,31 +94,23 @@ def search_shard(index: np.ndarray, copies: np.ndarray, queries: np.ndarray, lea
 
     The graph leads every query to its neighbourhood.  Inside each part that
     comes together so, all cosines are computed in double precision, which also
-    finds what a beam missed.  Beams widen until the counts of audited queries
-    equal those of a comparison with the whole shard.
+    finds what a beam missed.  An audit compares queries drawn at random with
+    the whole shard.  Links that it finds missing are added, and beams widen
+    until hardly any are, unless the audit has seen all queries anyway.
     """
     graph, beam = SmallWorld(index), BEAM
+    itself = np.arange(len(queries) if same else 0)
+    pairs = np.concatenate([np.stack([itself, itself]), _beam_links(graph, queries, least, beam)], axis=1)
     while True:
-        found = _beam_parts(graph, queries.astype(np.float32), least, beam, same)
-        counts, parts = np.zeros(len(queries), np.int64), np.arange(len(found))
-        order = np.argsort(found, kind="stable")
-        for own in np.split(order, np.flatnonzero(np.diff(found[order])) + 1):
-            asked, nodes = own[own < len(queries)], own[own >= len(queries)]
-            if len(asked) and len(nodes):
-                linked = queries[asked] @ index[nodes - len(queries)].T >= least
-                counts[asked] = linked @ copies[nodes - len(queries)]
-                before = None
-                while before is None or (before != parts[own]).any():
-                    before = parts[own]
-                    parts[asked] = np.minimum(parts[asked], np.where(linked, parts[nodes], len(parts)).min(axis=1))
-                    parts[nodes] = np.minimum(parts[nodes], np.where(linked.T, parts[asked], len(parts)).min(axis=1))
-        # Half of the audit goes to queries with links, of which there may be few.
-        linked = np.flatnonzero(counts > 1)
-        audit = np.unique(np.concatenate([x[np.linspace(0, len(x) - 1, AUDIT_ROWS // 2).astype(int)] for x in (np.arange(len(queries)), linked) if len(x)]))
-        true = (queries[audit] @ index.T >= least) @ copies
-        if counts[audit].sum() >= AUDIT_RECALL * true.sum() or beam >= len(index):
+        linked_nodes, counts, parts = _compare(index, copies, queries, least, pairs)
+        recall, missed, complete = _audit(index, queries, least, same, linked_nodes)
+        if not missed.size:
             return counts, parts
+        pairs = np.concatenate([pairs, missed], axis=1)
+        if complete or recall >= AUDIT_RECALL or beam >= len(index):
+            return _compare(index, copies, queries, least, pairs)[1:]
         beam *= 4
+        pairs = np.concatenate([pairs, _beam_links(graph, queries, least, beam)], axis=1)
 
 
 def near_duplicates(embeddings: DataFrame, least: float = LEAST_COSINE, shard_rows: int = SHARD_ROWS) -> DataFrame:

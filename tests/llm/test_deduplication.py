@@ -92,6 +92,19 @@ def test_embeddings_link_within_their_label_only(spark):
     assert all(found[i] == (0, i) for i in (20, 50, 51, 52, 53, 54))
 
 
+def test_few_links_between_shards_are_all_found(spark):
+    rng = np.random.default_rng(2)
+    # Distant vectors around a common centre are hard to reach in a graph: near ones take all places among the links.
+    base = rng.normal(size=256) + rng.normal(size=(3000, 256)) * np.geomspace(3, 0.3, 3000)[:, None]
+    vectors = np.concatenate([base, base[:120] + rng.normal(size=(120, 256)) * 0.05]).astype(np.float32)
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    rows = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<float>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicates(rows, shard_rows=1600).collect()}
+    assert expected.sum() == 240
+    assert found == {i: (expected[i], i - 3000 if i >= 3000 else i) for i in range(len(vectors))}
+
+
 def test_empty_tables(spark):
     empty = table(spark, [])
     for operator in (remove_passages, remove_repeats, similar_documents):
