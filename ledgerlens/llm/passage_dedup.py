@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterable, Iterator
 
@@ -16,6 +17,8 @@ from ledgerlens.llm.text_batches import WHITE_SPACE, RangeHash, column_bytes, te
 WINDOW_WORDS = 13
 #: Words of the prefix that deals suffixes to trees.
 PREFIX_WORDS = 4
+#: Windows of one prefix that a tree may hold in memory; prefixes of more are lengthened.
+TREE_WINDOWS = 20_000
 
 
 def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -23,15 +26,14 @@ def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return data, *word_spans(data, offsets, WHITE_SPACE)
 
 
-def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """(doc_id, start, end): words in windows that also start in a document with a smaller id.
+def dealt_suffixes(documents: DataFrame, window: int = WINDOW_WORDS, most: int = TREE_WINDOWS) -> DataFrame:
+    """(prefix, doc_id, start, words): the suffixes of every tree, as long as their windows need.
 
     Suffixes are dealt to trees by a prefix of four words: of all prefixes
     inside a window, the one with the smallest hash, with the few words before it
     that the window can hold.  Prefixes that only one document has are dropped at
-    once.  A tree is cut off at the depth of a window, where each node stands
-    for one repeated passage; it takes the documents in ascending order, so a
-    node that is already there belongs to a smaller id.
+    once.  Where a prefix has more than ``most`` windows, it is lengthened to the
+    whole window, so that each of its trees has a single node.
     """
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,8 +46,9 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     rows = documents.select("doc_id", "text").where("doc_id is not null")
     dealt = rows.mapInArrow(deal, "prefix long, doc_id long, start int, count int")
     together = Window.partitionBy("prefix")
-    shared = dealt.withColumn("low", F.min("doc_id").over(together)).withColumn("high", F.max("doc_id").over(together)).where("low < high")
-    wanted = shared.groupBy("doc_id").agg(F.collect_list(F.struct("prefix", "start", "count")).alias("runs"))
+    shared = dealt.withColumn("low", F.min("doc_id").over(together)).withColumn("high", F.max("doc_id").over(together)).withColumn("windows", F.sum("count").over(together)).where("low < high")
+    prefix = F.when(F.col("windows") <= most, F.col("prefix")).alias("prefix")  # null: to be lengthened
+    wanted = shared.groupBy("doc_id").agg(F.collect_list(F.struct(prefix, "start", "count")).alias("runs"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -56,11 +59,26 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
                     a = first[row] + run["start"]
                     b = a + run["count"] + window - 1
                     words = [text[s:e] for s, e in zip(starts[a:b].tolist(), ends[a:b].tolist())]
-                    for column, value in zip(columns, (run["prefix"], doc_id, run["start"], b" ".join(words))):
-                        column.append(value)
+                    if run["prefix"] is None:
+                        pieces = [(i, b" ".join(words[i : i + window])) for i in range(run["count"])]
+                        suffixes = [(int.from_bytes(hashlib.blake2b(piece, digest_size=8).digest(), "little", signed=True), doc_id, run["start"] + i, piece) for i, piece in pieces]
+                    else:
+                        suffixes = [(run["prefix"], doc_id, run["start"], b" ".join(words))]
+                    for suffix in suffixes:
+                        for column, value in zip(columns, suffix):
+                            column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary()))], ["prefix", "doc_id", "start", "words"])
 
-    suffixes = rows.join(wanted, "doc_id").mapInArrow(cut, "prefix long, doc_id long, start int, words binary")
+    return rows.join(wanted, "doc_id").mapInArrow(cut, "prefix long, doc_id long, start int, words binary")
+
+
+def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, most: int = TREE_WINDOWS) -> DataFrame:
+    """(doc_id, start, end): words in windows that also start in a document with a smaller id.
+
+    A tree is cut off at the depth of a window, where each node stands for one
+    repeated passage; it takes the documents in ascending order, so a node that
+    is already there belongs to a smaller id.
+    """
 
     def climb(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prefix, nodes = None, {}
@@ -79,16 +97,16 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
                                 column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(found, (pa.int64(), pa.int32(), pa.int32()))], ["doc_id", "start", "end"])
 
-    return suffixes.repartition("prefix").sortWithinPartitions("prefix", "doc_id").mapInArrow(climb, "doc_id long, start int, end int")
+    return dealt_suffixes(documents, window, most).repartition("prefix").sortWithinPartitions("prefix", "doc_id").mapInArrow(climb, "doc_id long, start int, end int")
 
 
-def remove_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_passages(documents: DataFrame, window: int = WINDOW_WORDS, most: int = TREE_WINDOWS) -> DataFrame:
     """(doc_id, n_words, n_removed, kept) of every row; ``kept`` are the other words joined by one space.
 
     Null texts have no words.  Rows with a null id are kept whole, and rows that
     repeat an id count as one document.
     """
-    ranges = repeated_windows(documents, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    ranges = repeated_windows(documents, window, most).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

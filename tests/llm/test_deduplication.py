@@ -11,7 +11,7 @@ import pytest
 from ledgerlens.llm.byte_dedup import remove_repeats
 from ledgerlens.llm.embedding_dedup import near_duplicates
 from ledgerlens.llm.interval_expansion import repeated_starts
-from ledgerlens.llm.passage_dedup import remove_passages
+from ledgerlens.llm.passage_dedup import dealt_suffixes, remove_passages
 from ledgerlens.llm.shingle_join import similar_documents
 
 
@@ -43,6 +43,22 @@ def test_passages_removed_after_their_first_document(spark, texts):
     assert found == expected
 
 
+def test_frequent_phrase_does_not_fill_one_tree(spark):
+    rng = random.Random(7)
+    # A single phrase in many contexts, half of which a later document repeats.
+    contexts = [" ".join([*(f"a{rng.random()}" for _ in range(9)), "as we all know", *(f"b{rng.random()}" for _ in range(9))]) for _ in range(200)]
+    rows = table(spark, list(enumerate(contexts + contexts[:100])))
+    trees = {}
+    for row in dealt_suffixes(rows, most=50).collect():
+        words = row.words.split(b" ")
+        trees.setdefault(row.prefix, set()).update(tuple(words[i : i + 13]) for i in range(len(words) - 12))
+    assert max(map(len, trees.values())) <= 50
+    removed = {r.doc_id: r.n_removed for r in remove_passages(rows, most=50).collect()}
+    assert removed == {i: 22 * (i >= 200) for i in range(300)}
+    few = {r.doc_id: r.n_removed for r in remove_passages(rows, most=1).collect()}
+    assert few == removed
+
+
 def test_repeated_bytes_removed_everywhere(spark, texts):
     raw, expected = {i: (t or "").encode() for i, t in texts}, {}
     least = 400
