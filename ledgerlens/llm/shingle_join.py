@@ -22,7 +22,7 @@ LEAST_PERCENT = 85
 COMMON_SHINGLES = 100_000
 #: Shingles that the first parts of two similar sets must share; small sets need one.
 SHARED = 16
-#: Documents of one group that are opened together.
+#: Members of one group, and visitors to them, that are opened together.
 GROUP_ROWS = 4_096
 SETS = "doc_id long, n_shingles long, h1 long, h2 long, home long, prefix array<long>"
 
@@ -54,6 +54,24 @@ def common_shingles(documents: DataFrame, size: int, most: int = COMMON_SHINGLES
     return np.sort(counted.orderBy(F.desc("n"), "shingle").limit(most).select("shingle").toPandas()["shingle"].to_numpy(np.int64))
 
 
+def group_visits(asked: DataFrame, most: int = GROUP_ROWS) -> DataFrame:
+    """(doc_id, group, part, block, member): where the documents of ``asked`` (doc_id, group, home) are compared.
+
+    Members of a group, whose home it is, are dealt to parts, and all others that
+    visit a part to blocks.  Each part's members go to all of its blocks, so every
+    member meets every document of its group, while one block of one part holds
+    about ``most`` members and ``most`` visitors.
+    """
+    at_home = F.col("home") == F.col("group")
+    sizes = asked.groupBy("group").agg(F.count("*").alias("rows"), F.count_if(at_home).alias("members")).where("members > 0")
+    sizes = sizes.withColumn("parts", F.ceil(F.col("members") / most).cast("int"))
+    sizes = sizes.withColumn("blocks", F.greatest(F.ceil((F.col("rows") - F.col("members") / F.col("parts")) / most), F.lit(1)).cast("int"))
+    own_part, own_block = F.pmod(F.xxhash64("doc_id"), "parts").cast("int"), F.pmod(F.xxhash64("doc_id", F.lit("block")), "blocks").cast("int")
+    visits = asked.join(sizes, "group").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("member", at_home & (own_part == F.col("part")))
+    blocks = F.when(F.col("member"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own_block))
+    return visits.select("doc_id", "group", "part", F.explode(blocks).alias("block"), "member")
+
+
 def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``documents``.
 
@@ -95,12 +113,9 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     small = F.col("n_shingles") * percent * percent < SHARED * 10_000
     columns = matrix.select("token", F.col("home").alias("group")).distinct()
     overlap = matrix.select("doc_id", "n_shingles", "token").join(columns, "token").groupBy("doc_id", "n_shingles", "group").agg(F.count("*").alias("shared"))
-    asked = overlap.where(small | (F.col("shared") >= SHARED)).select("doc_id", "group")
     homes = matrix.select("doc_id", "home").distinct()
-    parts = homes.groupBy(F.col("home").alias("group")).agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts"))
-    member = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
-    visits = asked.join(parts, "group").join(homes, "doc_id").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    visits = visits.select("doc_id", F.struct("group", "part", ((F.col("home") == F.col("group")) & (member == F.col("part"))).alias("member")).alias("visit"))
+    asked = stored(overlap.where(small | (F.col("shared") >= SHARED)).select("doc_id", "group").join(homes, "doc_id"), "group-visits")
+    visits = group_visits(asked).select("doc_id", F.struct("group", "part", "block", "member").alias("visit"))
     routes = visits.groupBy("doc_id").agg(F.collect_list("visit").alias("visits"))
 
     def load(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,14 +123,14 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
             packed = [own.tobytes() for own in shingle_sets(batch, size)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), batch.column("visits"), pa.array(packed, pa.binary())], ["doc_id", "visits", "shingles"])
 
-    loaded = documents.select("doc_id", "text").join(routes, "doc_id").mapInArrow(load, "doc_id long, visits array<struct<group:long,part:int,member:boolean>>, shingles binary")
+    loaded = documents.select("doc_id", "text").join(routes, "doc_id").mapInArrow(load, "doc_id long, visits array<struct<group:long,part:int,block:int,member:boolean>>, shingles binary")
     rows = loaded.select("doc_id", "shingles", F.explode("visits").alias("visit")).select("visit.*", "doc_id", "shingles")
 
     def open_group(table: pa.Table) -> pa.Table:
         a, b = _link_rows(table.column("doc_id").to_numpy(), table.column("member").to_numpy(), [np.frombuffer(x, np.int64) for x in table.column("shingles").to_pylist()], percent)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    links = rows.groupBy("group", "part").applyInArrow(open_group, "a long, b long")
+    links = rows.groupBy("group", "part", "block").applyInArrow(open_group, "a long, b long")
     components = connected_components(links).withColumnRenamed("id", "doc_id")
     classes = firsts.join(components, "doc_id", "left").select(*same, F.coalesce("component_id", "doc_id").alias("component_id"))
     found = sets.select("doc_id", *same).join(classes, same, "left")

@@ -12,7 +12,7 @@ from ledgerlens.llm.byte_dedup import remove_repeats
 from ledgerlens.llm.embedding_dedup import near_duplicates
 from ledgerlens.llm.interval_expansion import repeated_starts
 from ledgerlens.llm.passage_dedup import dealt_suffixes, remove_passages
-from ledgerlens.llm.shingle_join import similar_documents
+from ledgerlens.llm.shingle_join import group_visits, similar_documents
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +96,18 @@ def test_similar_sets_share_a_component(spark, texts):
     assert found == {i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_members_meet_all_visitors_in_bounded_blocks(spark):
+    members, visitors = range(70), range(70, 1000)
+    asked = spark.createDataFrame([(i, 5, 5 if i in members else 6) for i in range(1000)] + [(1, 9, 5)], "doc_id long, group long, home long")
+    cells = {}
+    for row in group_visits(asked, most=50).collect():
+        cells.setdefault((row.group, row.part, row.block), {})[row.doc_id] = row.member
+    assert {group for group, _, _ in cells} == {5}
+    assert max(map(len, cells.values())) <= 150
+    met = {(a, b) for cell in cells.values() for a, member in cell.items() if member for b in cell}
+    assert met == {(a, b) for a in members for b in [*members, *visitors]}
+
+
 def test_embeddings_link_within_their_label_only(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(40, 16))
