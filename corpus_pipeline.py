@@ -32,18 +32,16 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a passage of a benchmark item."""
+    """Documents without a passage of a benchmark item; the text decides, so ids may be missing or repeat."""
     items = spark.read.parquet(os.path.join(data_dir, "benchmark.parquet"))
-    found = decontamination.find_items(docs, items).where(F.size("spans") > 0).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    found = decontamination.match_items(docs, items).where(F.size("spans") > 0).select(secret_scan.content_address(F.col("text")).alias("address")).distinct()
+    return docs.join(found, secret_scan.content_address(docs["text"]) == found["address"], "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with every secret in their texts replaced by its kind in brackets."""
-    located, _ = secret_scan.scan_versions(docs.select("doc_id", "text"))
-    found = located.where(F.size("spans") > 0).dropDuplicates(["doc_id"])
-    masked = docs.join(found, "doc_id", "left").withColumn("text", secret_scan.masked(F.col("text"), F.col("spans")))
-    return masked.select(*docs.columns)
+    """All documents, with every secret in their texts replaced by its kind in brackets; ids may be missing or repeat."""
+    located, _ = secret_scan.scan_versions(docs.select("text", F.struct(*docs.columns).alias("row")))
+    return located.select("row.*", "spans").withColumn("text", secret_scan.masked(F.col("text"), F.col("spans"))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

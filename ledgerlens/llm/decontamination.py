@@ -106,6 +106,11 @@ def find_items(documents: DataFrame, items: DataFrame, windows_per_pass: int = W
     that are null or have no words match nothing.  Items are read in blocks of
     at most ``windows_per_pass`` windows, each matched against all documents.
     """
+    return match_items(documents, items, windows_per_pass).drop("text")
+
+
+def match_items(documents: DataFrame, items: DataFrame, windows_per_pass: int = WINDOWS_PER_PASS) -> DataFrame:
+    """What ``find_items`` returns, with the text of every row."""
     blocks: list[dict] = [{}]
     for r in items.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text")).where("text is not null and item is not null").toLocalIterator():
         for window, own in item_windows([(r["item"], bytes(r["text"]))]).items():
@@ -115,7 +120,7 @@ def find_items(documents: DataFrame, items: DataFrame, windows_per_pass: int = W
     found = documents.select("doc_id", "text", *[F.expr(f"cast(array() as {kind}) {name}") for name, kind in (("items", "array<string>"), ("spans", "array<struct<start:int,end:int>>"))])
     for windows in blocks:
         found = _match(documents, found, windows)
-    return found.drop("text")
+    return found
 
 
 def merged(spans: Iterable[tuple[int, int]]) -> list[dict[str, int]]:
