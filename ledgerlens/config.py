@@ -134,6 +134,3 @@ FOREST_MAX_DEPTH = 30
 # Training rows that a forest is fitted on, about; the logistic model uses all.
 FOREST_TRAIN_ROWS = 200_000
 LOGISTIC_MAX_ITER = 1000
-
-# Largest category vocabulary the one-hot encoder accepts before failing.
-MAX_CATEGORIES = 10_000

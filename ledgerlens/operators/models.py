@@ -11,63 +11,17 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import FOREST_MAX_DEPTH, FOREST_TRAIN_ROWS, FOREST_TREES, LOGISTIC_MAX_ITER, RANDOM_STATE, TEST_SIZE
 from ledgerlens.operators.cleaning import q
-from ledgerlens.operators.stats import Indicator, indicator_value
+from ledgerlens.operators.encoding import FEATURES
 
-FEATURES = "features"
 ROWS_PER_TRAINING_PARTITION = 100_000
 
 
-def feature_names(numeric: Sequence[str], indicators: Sequence[Indicator]) -> list[str]:
-    """Feature names in model order: numeric columns, then indicators."""
-    return list(numeric) + [name for name, _, _ in indicators]
-
-
-def assemble_features(
-    df: DataFrame, numeric: Sequence[str], indicators: Sequence[Indicator], label: str
-) -> DataFrame:
-    """Add a ``features`` vector (numeric columns as doubles, then 0/1 indicators)
-    and a double ``label`` column.  Rows with a null numeric feature must be
-    removed beforehand."""
-    cols = {f"_f{i}": q(c).cast("double") for i, c in enumerate(numeric)}
-    for j, (_, c, v) in enumerate(indicators):
-        cols[f"_f{len(numeric) + j}"] = indicator_value(c, v).cast("double")
-    wide = df.withColumns(cols).withColumn("label", q(label).cast("double"))
-    assembler = VectorAssembler(inputCols=list(cols), outputCol=FEATURES, handleInvalid="error")
-    return assembler.transform(wide).drop(*cols)
-
-
-def long_features(
-    df: DataFrame,
-    key_columns: Sequence[str],
-    numeric: Sequence[str],
-    indicators: Sequence[Indicator],
-    label: str,
-) -> DataFrame:
-    """One row per (row, feature): ``feature``, ``position`` (from 1), ``value`` and the label."""
-    cells = [
-        F.struct(F.lit(c).alias("feature"), F.lit(i + 1).alias("position"), q(c).cast("double").alias("value"))
-        for i, c in enumerate(numeric)
-    ]
-    for j, (name, c, v) in enumerate(indicators):
-        cells.append(
-            F.struct(
-                F.lit(name).alias("feature"),
-                F.lit(len(numeric) + j + 1).alias("position"),
-                indicator_value(c, v).cast("double").alias("value"),
-            )
-        )
-    return df.select(*[q(k) for k in key_columns], q(label).alias(label), F.explode(F.array(*cells)).alias("cell")).select(
-        *[F.col(k) for k in key_columns], "cell.feature", "cell.position", "cell.value", F.col(label)
-    )
-
-
 def split_quotas(class_counts: dict, test_size: float) -> dict:
     """Exact number of test rows per class: ``ceil(test_size * n)`` shared by largest remainder."""
     n = sum(class_counts.values())

@@ -1,204 +1,90 @@
-"""Statistics: category vocabularies, one-hot indicators, correlation, chi-square."""
+"""Statistics: correlation, contingency counts and the chi-square test."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.config import MAX_CATEGORIES
 from ledgerlens.operators.cleaning import q
+from ledgerlens.operators.encoding import Encoding, with_positions
 
-Indicator = tuple[str, str, str]  # (feature name, source column, value)
-
-
-def category_vocabulary(
-    df: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES
-) -> dict[str, list[str]]:
-    """Sorted distinct non-null values of each column (binary string order).
-
-    The distinct values are computed on the cluster; only the vocabulary,
-    bounded by ``max_categories`` per column, reaches the driver.  A column
-    with more values fails with a clear error instead of building a matrix
-    that cannot fit.
-    """
-    if not columns:
-        return {}
-    pairs = F.array(
-        *[F.struct(F.lit(i).alias("c"), q(c).cast("string").alias("v")) for i, c in enumerate(columns)]
-    )
-    values = (
-        df.select(F.explode(pairs).alias("p"))
-        .select("p.c", "p.v")
-        .where(F.col("v").isNotNull())
-        .distinct()
-    )
-    limit = max_categories * len(columns) + 1
-    rows = values.limit(limit).collect()
-    vocab: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
-        vocab[columns[r["c"]]].append(r["v"])
-    for c, vals in vocab.items():
-        if len(vals) > max_categories:
-            raise ValueError(f"column {c!r} has more than {max_categories} categories")
-        vals.sort(key=lambda s: s.encode("utf-8"))
-    return vocab
-
-
-def indicator_features(vocab: Mapping[str, Sequence[str]], columns: Sequence[str]) -> list[Indicator]:
-    """Indicators ``<column>_<value>`` for every value but the first of each column."""
-    out: list[Indicator] = []
-    for c in columns:
-        for v in list(vocab.get(c, []))[1:]:
-            out.append((f"{c}_{v}", c, v))
-    return out
-
-
-def indicator_value(column: str, value: str) -> Column:
-    """1 when ``column`` equals ``value`` exactly, else 0 (null gives 0)."""
-    return F.coalesce(q(column).cast("string") == F.lit(value), F.lit(False)).cast("int")
-
-
-def one_hot_long(df: DataFrame, key_columns: Sequence[str], indicators: Sequence[Indicator]) -> DataFrame:
-    """One row per (input row, indicator) with the 0/1 ``value``."""
-    if not indicators:
-        return df.select(*[q(k) for k in key_columns]).withColumn("feature", F.lit(None).cast("string")).withColumn(
-            "value", F.lit(None).cast("int")
-        ).limit(0)
-    cells = F.array(
-        *[F.struct(F.lit(name).alias("feature"), indicator_value(c, v).alias("value")) for name, c, v in indicators]
-    )
-    return df.select(*[q(k) for k in key_columns], F.explode(cells).alias("cell")).select(
-        *[F.col(k) for k in key_columns], "cell.feature", "cell.value"
-    )
-
-
-def with_indicator_columns(df: DataFrame, indicators: Sequence[Indicator]) -> DataFrame:
-    """Add one 0/1 column per indicator (wide form, used to assemble model vectors)."""
-    return df.withColumns({name: indicator_value(c, v) for name, c, v in indicators}) if indicators else df
-
-
-def _active_indicators(indicators: Sequence[Indicator]) -> Column:
-    """Per row, the names of its indicators that are 1 (at most one per source column)."""
-    by_column: dict[str, list[str]] = {}
-    for _, c, v in indicators:
-        by_column.setdefault(c, []).append(v)
-    actives = [
-        F.when(q(c).cast("string").isin(vals), F.concat(F.lit(f"{c}_"), q(c).cast("string")))
-        for c, vals in by_column.items()
-    ]
-    if not actives:
-        return F.array().cast("array<string>")
-    return F.filter(F.array(*actives), lambda x: x.isNotNull())
-
-
-def correlation_matrix(
-    df: DataFrame, numeric: Sequence[str], indicators: Sequence[Indicator]
-) -> DataFrame:
+def correlation_matrix(df: DataFrame, encoding: Encoding) -> DataFrame:
     """Pairwise-complete Pearson correlations of numeric columns and 0/1 indicators.
 
     Returns one row per ordered pair: ``row_feature``, ``col_feature``,
     ``correlation`` (null with fewer than two complete rows or a constant
     side), ``row_pos`` and ``col_pos``.
 
-    Indicators are sparse: a row has at most one active indicator per source
-    column.  The statistics are therefore gathered from the active indicators
-    only, and nothing scales with the square of the vocabulary except the
-    output grid itself:
+    A row has at most one indicator that is 1 per category column.  The
+    statistics are therefore gathered from those only, and nothing grows with
+    the square of the vocabulary except the result itself:
 
     * numeric x numeric: one aggregation of ``regr_sxx``/``regr_syy``/``regr_sxy``;
     * numeric x indicator: per indicator, the count and sum of each numeric
       over the rows where it is 1;
-    * indicator x indicator: counts of co-active pairs, at most a few per row.
+    * indicator x indicator: counts of rows where both are 1, at most a few pairs per row.
     """
-    spark = df.sparkSession
-    numeric = list(numeric)
-    p = len(numeric)
-    xs = [q(c).cast("double") for c in numeric]
-    base = df.select(*[x.alias(f"_x{i}") for i, x in enumerate(xs)], _active_indicators(indicators).alias("_act"))
-
-    # Numeric statistics and numeric x numeric correlations: one small row.
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i in range(p):
-        xi = F.col(f"_x{i}")
-        aggs += [F.count(xi).alias(f"n{i}"), F.avg(xi).alias(f"m{i}"), F.regr_sxx(xi, xi).alias(f"v{i}")]
-        for j in range(p):
-            xj = F.col(f"_x{j}")
-            aggs += [
-                F.regr_sxy(xj, xi).alias(f"sxy{i}_{j}"),
-                F.regr_sxx(xj, xi).alias(f"sxx{i}_{j}"),
-                F.regr_syy(xj, xi).alias(f"syy{i}_{j}"),
-            ]
-    stats = base.agg(*aggs).first()
-    total = int(stats["_rows"])
-
-    def corr_value(sxy, sxx, syy):
-        if sxy is None or sxx is None or syy is None or sxx <= 0 or syy <= 0:
-            return None
-        return float(sxy) / math.sqrt(float(sxx) * float(syy))
-
-    num_rows = [
-        (numeric[i], numeric[j], corr_value(stats[f"sxy{i}_{j}"], stats[f"sxx{i}_{j}"], stats[f"syy{i}_{j}"]))
-        for i in range(p)
-        for j in range(p)
-    ]
-    pair_schema = "row_feature string, col_feature string, correlation double"
-    parts = [spark.createDataFrame(num_rows, pair_schema)]
+    p = len(encoding.numeric)
+    places = [f"_p{i}" for i in range(len(encoding.categorical))]
+    numbers = [q(c).cast("double").alias(f"_x{i}") for i, c in enumerate(encoding.numeric)]
+    active = F.array_compact(F.array(*places)) if places else F.array().cast("array<int>")
+    base = with_positions(df, encoding, places).select(*numbers, active.alias("_act")).checkpoint()
+    xs = [f"_x{i}" for i in range(p)]
+    sums = [x for i, own in enumerate(xs) for x in (F.count(own).alias(f"n{i}"), F.avg(own).alias(f"m{i}"), F.regr_sxx(own, own).alias(f"v{i}"))]
+    pairs = [f(b, a).alias(f"{name}{i}_{j}") for i, a in enumerate(xs) for j, b in enumerate(xs) for name, f in (("xy", F.regr_sxy), ("xx", F.regr_sxx), ("yy", F.regr_syy))]
+    stats = base.agg(F.count("*").alias("rows"), *sums, *pairs).first()
+    parts = [_numeric_correlations(df.sparkSession, encoding.numeric, stats)]
+    if any(encoding.sizes):
+        ones = base.select(F.explode("_act").alias("position"), *xs)
+        counts = ones.groupBy("position").agg(F.count("*").alias("n"), *[F.count(x).alias(f"c{x}") for x in xs], *[F.sum(x).alias(f"s{x}") for x in xs])
+        # Each indicator carries its name from here on, so that a filter on features reaches the grid's sides.
+        indicators = counts.join(encoding.shared(encoding.vocabulary.select("position", "feature")), "position").checkpoint()
+        parts += _mixed_correlations(encoding.numeric, indicators, stats)
+        parts.append(_indicator_correlations(base, indicators, stats["rows"]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+PAIR_COLUMNS = "row_feature string, col_feature string, correlation double, row_pos int, col_pos int"
+
+
+def _numeric_correlations(spark: SparkSession, numeric: Sequence[str], stats: Row) -> DataFrame:
+    """The correlations of the numeric columns, from one row of sums."""
+    found = []
+    for i, a in enumerate(numeric):
+        for j, b in enumerate(numeric):
+            xy, xx, yy = (stats[f"{name}{i}_{j}"] for name in ("xy", "xx", "yy"))
+            known = xy is not None and xx and yy and xx > 0 and yy > 0
+            found.append((a, b, xy / math.sqrt(xx * yy) if known else None, i + 1, j + 1))
+    return spark.createDataFrame(found, PAIR_COLUMNS)
+
+
+def _mixed_correlations(numeric: Sequence[str], indicators: DataFrame, stats: Row) -> list[DataFrame]:
+    """The correlations of every numeric column with every indicator, in both orders."""
+    out = []
+    for i, name in enumerate(numeric):
+        n, mean, spread = (F.lit(float(stats[f"{k}{i}"] or 0)) for k in "nmv")
+        ones = F.col(f"c_x{i}").cast("double")
+        together = F.coalesce(F.col(f"s_x{i}"), F.lit(0.0)) - ones * mean
+        correlation = F.try_divide(together, F.sqrt(spread * F.try_divide(ones * (n - ones), n)))
+        number, indicator = (F.lit(name), F.lit(i + 1)), (F.col("feature"), F.col("position"))
+        for row, col in ((number, indicator), (indicator, number)):
+            out.append(indicators.select(row[0].alias("row_feature"), col[0].alias("col_feature"), correlation.alias("correlation"), row[1].alias("row_pos"), col[1].alias("col_pos")))
+    return out
 
-    ind_names = [name for name, _, _ in indicators]
-    if ind_names:
-        act = base.select(F.explode("_act").alias("f"), *[F.col(f"_x{i}") for i in range(p)])
-        ind_stats = act.groupBy("f").agg(
-            F.count(F.lit(1)).alias("n_f"),
-            *[F.count(f"_x{i}").alias(f"c{i}") for i in range(p)],
-            *[F.sum(f"_x{i}").alias(f"s{i}") for i in range(p)],
-        )
-        # numeric x indicator, both orders
-        for i in range(p):
-            n_x, m_x, v_x = stats[f"n{i}"], stats[f"m{i}"], stats[f"v{i}"]
-            if not n_x or m_x is None:
-                corr = F.lit(None).cast("double")
-            else:
-                cnt = F.col(f"c{i}").cast("double")
-                sxi = F.col(f"s{i}") - cnt * F.lit(float(m_x))
-                sii = cnt * (F.lit(float(n_x)) - cnt) / F.lit(float(n_x))
-                corr = F.try_divide(sxi, F.sqrt(F.lit(float(v_x or 0.0)) * sii))
-            part = ind_stats.select(F.lit(numeric[i]).alias("row_feature"), F.col("f").alias("col_feature"), corr.alias("correlation"))
-            parts.append(part)
-            parts.append(part.select(F.col("col_feature").alias("row_feature"), F.col("row_feature").alias("col_feature"), "correlation"))
-        # indicator x indicator
-        co = (
-            base.select("_act")
-            .select(F.explode("_act").alias("a"), "_act")
-            .select("a", F.explode("_act").alias("b"))
-            .groupBy("a", "b")
-            .agg(F.count(F.lit(1)).alias("n_ab"))
-        )
-        left = ind_stats.select(F.col("f").alias("a"), F.col("n_f").alias("n_a"))
-        grid = left.select("a", "n_a", F.explode(F.array(*[F.lit(n) for n in ind_names])).alias("b"))
-        right = ind_stats.select(F.col("f").alias("b"), F.col("n_f").alias("n_b"))
-        grid = grid.join(right, "b").join(co, ["a", "b"], "left")
-        n = F.lit(float(total))
-        n_ab = F.coalesce(F.col("n_ab"), F.lit(0)).cast("double")
-        na, nb = F.col("n_a").cast("double"), F.col("n_b").cast("double")
-        cov = n_ab - na * nb / n
-        denom = F.sqrt((na * (n - na) / n) * (nb * (n - nb) / n))
-        parts.append(grid.select(F.col("a").alias("row_feature"), F.col("b").alias("col_feature"), F.try_divide(cov, denom).alias("correlation")))
 
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    features = numeric + ind_names
-    pos_map = F.create_map(*[x for i, f in enumerate(features) for x in (F.lit(f), F.lit(i + 1))])
-    return out.select(
-        "row_feature",
-        "col_feature",
-        "correlation",
-        F.element_at(pos_map, F.col("row_feature")).alias("row_pos"),
-        F.element_at(pos_map, F.col("col_feature")).alias("col_pos"),
-    )
+def _indicator_correlations(base: DataFrame, indicators: DataFrame, total: int) -> DataFrame:
+    """The correlations of all pairs of indicators; the result is that grid, hence the cross join."""
+    both = base.select(F.explode("_act").alias("row_pos"), "_act").select("row_pos", F.explode("_act").alias("col_pos"))
+    both = both.groupBy("row_pos", "col_pos").agg(F.count("*").alias("n_both"))
+    left, right = (indicators.select(F.col("position").alias(f"{side}_pos"), F.col("feature").alias(f"{side}_feature"), F.col("n").cast("double").alias(f"n_{side}")) for side in ("row", "col"))
+    n, a, b = F.lit(float(total)), F.col("n_row"), F.col("n_col")
+    together = F.coalesce("n_both", F.lit(0)) - a * b / n
+    spread = F.sqrt((a * (n - a) / n) * (b * (n - b) / n))
+    return left.crossJoin(right).join(both, ["row_pos", "col_pos"], "left").select("row_feature", "col_feature", F.try_divide(together, spread).alias("correlation"), "row_pos", "col_pos")
 
 
 def contingency_counts(df: DataFrame, row_col: str, col_col: str) -> DataFrame:

@@ -5,32 +5,31 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, RANDOM_STATE, TEST_SIZE
+from ledgerlens.operators.encoding import Encoding, assemble_features, feature_names, fit_encoding, long_features, one_hot_long
 from ledgerlens.operators.models import (
-    assemble_features,
     classification_report,
-    feature_names,
     fit_forest,
     fit_logistic,
     forest_importances,
     logistic_coefficients,
-    long_features,
     score,
     stable_layout,
     stratified_split,
     training_sample,
 )
 from ledgerlens.operators.reports import top_k
-from ledgerlens.operators.stats import Indicator, category_vocabulary, indicator_features, one_hot_long
 from ledgerlens.plans.retention import model_dataset_frame
 from ledgerlens.sources.tables import materialize
 
 log = logging.getLogger(__name__)
 
 KEYS = ["client_id", "postcode"]
+PREDICTIONS = {"logistic": "lr_prediction", "random_forest": "rf_prediction"}
 
 
 @dataclass
@@ -40,8 +39,7 @@ class ModelInputs:
     rows: DataFrame          # all model dataset rows
     kept: DataFrame          # rows with every numeric feature present
     left_out: int            # rows dropped for a null numeric feature
-    indicators: list[Indicator]
-    names: list[str]
+    encoding: Encoding
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> ModelInputs:
@@ -49,33 +47,36 @@ def model_inputs(spark: SparkSession, data_dir: str) -> ModelInputs:
     return inputs_from_rows(materialize(model_dataset_frame(spark, data_dir)))
 
 
+def complete_rows(rows: DataFrame) -> DataFrame:
+    """The rows in which no numeric feature is null; absent features are no hindrance."""
+    return rows.na.drop(subset=[c for c in NUMERIC_FEATURES if c in rows.columns])
+
+
 def inputs_from_rows(rows: DataFrame) -> ModelInputs:
-    """Encoding of already materialised model dataset rows."""
-    vocab = category_vocabulary(rows, CATEGORICAL_FEATURES)
-    indicators = indicator_features(vocab, CATEGORICAL_FEATURES)
-    complete = F.lit(True)
-    for c in NUMERIC_FEATURES:
-        complete = complete & F.col(c).isNotNull()
-    kept = rows.where(complete)
-    left_out = rows.where(~complete).count()
+    """Encoding of already materialised model dataset rows, from whichever features they have."""
+    encoding = fit_encoding(rows, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+    kept = complete_rows(rows)
+    left_out = rows.count() - kept.count()
     if left_out:
         log.warning("left out %d model rows with a null numeric feature", left_out)
-    return ModelInputs(rows, kept, left_out, indicators, feature_names(NUMERIC_FEATURES, indicators))
+    return ModelInputs(rows, kept, left_out, encoding)
 
 
 def one_hot_client_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot indicators of postcode and class day, time and type for each model row,
     dropping each column's first category."""
     inputs = model_inputs(spark, data_dir)
-    return one_hot_long(inputs.rows, KEYS, inputs.indicators)
+    return one_hot_long(inputs.rows, KEYS, inputs.encoding).drop("position")
+
+
+def feature_matrix(inputs: ModelInputs) -> DataFrame:
+    """Every feature of every complete row with the row's label, in long form."""
+    return long_features(inputs.kept, [*KEYS, LABEL], inputs.encoding).select(*KEYS, "feature", "position", "value", LABEL)
 
 
 def model_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric and one-hot features with the label for each complete model row, in long form."""
-    inputs = model_inputs(spark, data_dir)
-    return long_features(inputs.kept, KEYS, NUMERIC_FEATURES, inputs.indicators, LABEL).select(
-        *KEYS, "feature", "position", "value", LABEL
-    )
+    return feature_matrix(model_inputs(spark, data_dir))
 
 
 def split_frame(inputs: ModelInputs, test_size: float = TEST_SIZE, seed: int = RANDOM_STATE) -> DataFrame:
@@ -87,12 +88,16 @@ def stratified_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_frame(model_inputs(spark, data_dir)).select(*KEYS, LABEL, "is_test")
 
 
+def training_rows(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    """Encoded rows in a fixed layout, stored once for all fits."""
+    return materialize(stable_layout(assemble_features(rows, encoding, LABEL), KEYS))
+
+
 def logistic_missed_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2-regularised logistic regression of missed_payment on all complete model
     rows, as coefficients and odds ratios."""
     inputs = model_inputs(spark, data_dir)
-    data = stable_layout(assemble_features(inputs.kept, NUMERIC_FEATURES, inputs.indicators, LABEL), KEYS)
-    return logistic_coefficients(fit_logistic(data.persist()), inputs.names)
+    return logistic_coefficients(fit_logistic(training_rows(inputs.kept, inputs.encoding)), feature_names(inputs.encoding))
 
 
 @dataclass
@@ -101,36 +106,31 @@ class TrainedModels:
     split: DataFrame
     train: DataFrame
     test: DataFrame
-    logistic: object | None
-    forest: object | None
+    logistic: LogisticRegressionModel | None
+    forest: RandomForestClassificationModel | None
 
 
 def train_models(
     spark: SparkSession, data_dir: str, *, logistic: bool = True, forest: bool = True
 ) -> TrainedModels:
-    """Split, then fit the models on the training rows (persisted once)."""
+    """Split, then fit the models on the training rows."""
     return train_from_inputs(model_inputs(spark, data_dir), logistic=logistic, forest=forest)
 
 
 def train_from_inputs(inputs: ModelInputs, *, logistic: bool = True, forest: bool = True) -> TrainedModels:
     """Split the encoded model rows and fit both models on the training rows."""
     split = materialize(split_frame(inputs))
-    data = assemble_features(split, NUMERIC_FEATURES, inputs.indicators, LABEL)
-    train = stable_layout(data.where(~F.col("is_test")), KEYS).persist()
-    test = data.where(F.col("is_test"))
-    lr = fit_logistic(train) if logistic else None
-    rf = None
-    if forest:
-        sample = training_sample(train, KEYS)
-        log.info("forest fitted on %d of %d training rows", sample.count(), train.count())
-        rf = fit_forest(sample)
-    return TrainedModels(inputs, split, train, test, lr, rf)
+    train = training_rows(split.where(~F.col("is_test")), inputs.encoding)
+    test = assemble_features(split.where("is_test"), inputs.encoding, LABEL)
+    return TrainedModels(
+        inputs, split, train, test, fit_logistic(train) if logistic else None, fit_forest(training_sample(train, KEYS)) if forest else None
+    )
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity-based importances of a 300-tree forest fitted on the training rows."""
     models = train_models(spark, data_dir, logistic=False)
-    return forest_importances(models.forest, models.inputs.names)
+    return forest_importances(models.forest, feature_names(models.inputs.encoding))
 
 
 def top10_forest_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def score_test_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_payment_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support, accuracy and averages for both models."""
     scored = materialize(score_test_clients(spark, data_dir))
-    return classification_report(scored, LABEL, {"logistic": "lr_prediction", "random_forest": "rf_prediction"})
+    return classification_report(scored, LABEL, PREDICTIONS)
 
 
 def train_missed_payment_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def train_missed_payment_models(spark: SparkSession, data_dir: str) -> DataFrame
     """
     models = train_models(spark, data_dir)
     scored = materialize(score(models.test, models.logistic, models.forest, KEYS, LABEL))
-    report = classification_report(scored, LABEL, {"logistic": "lr_prediction", "random_forest": "rf_prediction"})
+    report = classification_report(scored, LABEL, PREDICTIONS)
     n_train = models.train.count()
     n_test = scored.count()
     wide = report.groupBy("model").agg(

@@ -19,10 +19,11 @@ from ledgerlens.operators.cleaning import (
     q,
     strip_columns,
 )
+from ledgerlens.operators.encoding import fit_encoding
 from ledgerlens.operators.grouping import propagate_first_non_null_by_group
 from ledgerlens.operators.reports import lower_triangle
 from ledgerlens.operators.retention import build_customer_rollup
-from ledgerlens.operators.stats import category_vocabulary, correlation_matrix, indicator_features
+from ledgerlens.operators.stats import correlation_matrix
 from ledgerlens.operators.validate import quality_profile, validate_non_empty
 from ledgerlens.plans.primary import enrich_class_columns, transaction_columns, transaction_rows
 from ledgerlens.plans.sql_text import BLANK_CLEANED_CTE, day_sql, postcode_sql, time_sql, timestamp_sql, type_sql
@@ -105,9 +106,7 @@ def correlation_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_from(rollup: DataFrame) -> DataFrame:
     """Correlation matrix of an already materialised customer-level rollup."""
-    vocab = category_vocabulary(rollup, UNIFIED_CATEGORICAL_FEATURES)
-    indicators = indicator_features(vocab, UNIFIED_CATEGORICAL_FEATURES)
-    return correlation_matrix(rollup, UNIFIED_NUMERIC_FEATURES, indicators)
+    return correlation_matrix(rollup, fit_encoding(rollup, UNIFIED_NUMERIC_FEATURES, UNIFIED_CATEGORICAL_FEATURES))
 
 
 def unified_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

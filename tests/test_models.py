@@ -11,8 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.encoding import assemble_features, fit_encoding
 from ledgerlens.operators.models import (
-    assemble_features,
     classification_report,
     fit_forest,
     fit_logistic,
@@ -65,8 +65,7 @@ def _toy(spark, n=400, seed=3):
 
 def test_logistic_matches_newton(spark):
     df = _toy(spark)
-    indicators = [("c_y", "c", "y"), ("c_z", "c", "z")]
-    data = assemble_features(df, ["a", "b"], indicators, "missed")
+    data = assemble_features(df, fit_encoding(df, ["a", "b"], ["c"]), "missed")
     model = fit_logistic(data)
     pdf = data.select("features", "label").collect()
     x = np.array([r.features.toArray() for r in pdf])
@@ -88,7 +87,7 @@ def test_forest_recovers_planted_signal(spark):
     rng = random.Random(11)
     rows = [(f"k{i}", float(i % 2), rng.random(), i % 2) for i in range(300)]
     df = spark.createDataFrame(rows, "k string, signal double, noise double, missed int")
-    data = assemble_features(df, ["signal", "noise"], [], "missed")
+    data = assemble_features(df, fit_encoding(df, ["signal", "noise"], []), "missed")
     model = fit_forest(data, num_trees=20)
     imp = {r["feature"]: r["importance"] for r in forest_importances(model, ["signal", "noise"]).collect()}
     assert sum(imp.values()) == pytest.approx(1.0)

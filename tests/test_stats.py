@@ -1,4 +1,4 @@
-"""Vocabulary, one-hot layout, correlation matrix and chi-square test."""
+"""Correlation matrix and chi-square test."""
 
 from __future__ import annotations
 
@@ -8,31 +8,8 @@ import random
 import numpy as np
 import pytest
 
-from ledgerlens.operators.stats import (
-    category_vocabulary,
-    chi2_survival,
-    chi_square_test,
-    correlation_matrix,
-    indicator_features,
-    one_hot_long,
-)
-
-
-def test_one_hot_drops_first_category(spark):
-    df = spark.createDataFrame([("r1", "a"), ("r2", "b"), ("r3", "c"), ("r4", None)], "k string, c string")
-    vocab = category_vocabulary(df, ["c"])
-    indicators = indicator_features(vocab, ["c"])
-    assert [name for name, _, _ in indicators] == ["c_b", "c_c"]
-    cells = {(r["k"], r["feature"]): r["value"] for r in one_hot_long(df, ["k"], indicators).collect()}
-    assert cells[("r1", "c_b")] == 0 and cells[("r1", "c_c")] == 0
-    assert cells[("r2", "c_b")] == 1 and cells[("r4", "c_b")] == 0 and cells[("r4", "c_c")] == 0
-
-
-def test_vocabulary_binary_order_and_cap(spark):
-    df = spark.createDataFrame([("Monday",), ("Friday",), ("friday",)], "c string")
-    assert category_vocabulary(df, ["c"]) == {"c": ["Friday", "Monday", "friday"]}
-    with pytest.raises(ValueError):
-        category_vocabulary(df, ["c"], max_categories=2)
+from ledgerlens.operators.encoding import fit_encoding
+from ledgerlens.operators.stats import chi2_survival, chi_square_test, correlation_matrix
 
 
 def _corr(matrix, a, b):
@@ -42,7 +19,7 @@ def _corr(matrix, a, b):
 def test_pairwise_complete_correlation(spark):
     rows = [(1.0, 1.0, 5.0), (2.0, 5.0, 5.0), (None, 9.0, 5.0), (4.0, 3.0, 5.0), (7.0, None, 5.0)]
     df = spark.createDataFrame(rows, "x double, y double, k double")
-    m = correlation_matrix(df, ["x", "y", "k"], [])
+    m = correlation_matrix(df, fit_encoding(df, ["x", "y", "k"], []))
     assert round(_corr(m, "x", "y"), 6) == 0.327327
     assert _corr(m, "x", "k") is None
 
@@ -67,12 +44,12 @@ def test_correlation_matches_brute_force(spark):
         d = rng.choice(["p", "q"])
         rows.append((x, y, c, d))
     df = spark.createDataFrame(rows, "x double, y double, c string, d string")
-    vocab = category_vocabulary(df, ["c", "d"])
-    indicators = indicator_features(vocab, ["c", "d"])
-    m = {(r["row_feature"], r["col_feature"]): r["correlation"] for r in correlation_matrix(df, ["x", "y"], indicators).collect()}
+    found = correlation_matrix(df, fit_encoding(df, ["x", "y"], ["c", "d"])).collect()
+    m = {(r["row_feature"], r["col_feature"]): r["correlation"] for r in found}
+    assert {(r["row_pos"], r["row_feature"]) for r in found} == set(enumerate(["x", "y", "c_b", "c_c", "d_q"], 1))
     cols = {"x": [r[0] for r in rows], "y": [r[1] for r in rows]}
-    for name, c, v in indicators:
-        cols[name] = [1.0 if r[["c", "d"].index(c) + 2] == v else 0.0 for r in rows]
+    for place, c, v in ((2, "c", "b"), (2, "c", "c"), (3, "d", "q")):
+        cols[f"{c}_{v}"] = [float(r[place] == v) for r in rows]
     assert len(m) == len(cols) ** 2
     for a in cols:
         for b in cols:
