@@ -6,15 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.cleaning import strip_columns
+from ledgerlens.operators.cleaning import q, strip_columns
 from ledgerlens.operators.retention import build_client_summary
 from ledgerlens.plans.primary import build_weighted_transactions, clean_checkout, clean_links, clean_payments
 from ledgerlens.plans.sql_text import TRANSACTIONS_CTE, summary_select
-from ledgerlens.sources.exports import read_export
-from ledgerlens.sources.tables import latest_table, write_table
+from ledgerlens.sources.exports import ROW_POS, read_export
+from ledgerlens.sources.tables import write_table
 
 MERGED_PAYMENTS = "payments_merged"
-APPLIED_REFRESHES = "applied_refreshes"
 
 
 def merge_payment_refresh(base: DataFrame, refresh: DataFrame, key: str = "id") -> DataFrame:
@@ -31,16 +30,24 @@ def merge_payment_refresh(base: DataFrame, refresh: DataFrame, key: str = "id")
 
 
 def merged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The present payments export with every refresh applied so far, the present one last.
+    """The present payments export with the present refresh applied; nothing of earlier runs counts."""
+    payments, refresh = (strip_columns(read_export(spark, data_dir, name)) for name in ("payments", "payment_refresh"))
+    return merge_payment_refresh(payments, refresh)
 
-    Refresh rows are kept in a table of their own, so a payments export that has
-    grown since is read in full each time.
+
+def merged_payments_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged payments with ``_row_pos``: the refresh's rows first, then the remaining payments.
+
+    Taking each id's first row in that order is the merge itself.
     """
-    payments = strip_columns(read_export(spark, data_dir, "payments"))
-    refresh = strip_columns(read_export(spark, data_dir, "payment_refresh")).select(*payments.columns)
-    earlier = latest_table(spark, APPLIED_REFRESHES, scope=data_dir)
-    applied = refresh.dropDuplicates(["id"]) if earlier is None else merge_payment_refresh(earlier, refresh)
-    return merge_payment_refresh(payments, write_table(applied, APPLIED_REFRESHES, scope=data_dir))
+    sides = []
+    for source, name in enumerate(("payment_refresh", "payments")):
+        rows = strip_columns(read_export(spark, data_dir, name, with_position=True))
+        sides.append(rows.withColumn(ROW_POS, F.struct(F.lit(source).alias("source"), F.col(ROW_POS).alias("row"))))
+    refresh, payments = sides
+    columns = payments.columns
+    first = payments.unionByName(refresh.select(*columns)).groupBy("id").agg(F.min_by(F.struct(*[q(c) for c in columns]), ROW_POS).alias("first"))
+    return first.select("first.*")
 
 
 def upsert_payment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +63,7 @@ def _summary_for(payments_clean: DataFrame, spark: SparkSession, data_dir: str)
 
 
 def refreshed_client_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The client summary over the payments with all refreshes applied, written as
-    the new version of ``client_summary``.
+    """The client summary over the merged payments, written as the new version of ``client_summary``.
 
     It is computed in full: exports, sessions and links may all have changed
     since the last summary was written.
@@ -66,13 +72,6 @@ def refreshed_client_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(summary, "client_summary", scope=data_dir)
 
 
-def full_refreshed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The client summary recomputed from scratch over the merged payments."""
-    raw = strip_columns(read_export(spark, data_dir, "payments"))
-    refresh = strip_columns(read_export(spark, data_dir, "payment_refresh"))
-    return _summary_for(clean_payments(merge_payment_refresh(raw, refresh)), spark, data_dir)
-
-
 # The merge, stated in SQL: refresh rows win, repeated lines collapse.
 UPSERT_PAYMENT_REFRESH_SQL = """
 SELECT DISTINCT * FROM payment_refresh

@@ -11,6 +11,9 @@ and splits and survives any later shuffle.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,6 +139,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return matches is not None and len(matches) > 0
 
 
+def export_state(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A digest of the names, sizes and change times of the exports' files."""
+    jvm, found = spark.sparkContext._jvm, []
+    for name in names:
+        for ending in ("parquet", "csv"):
+            path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.{ending}")
+            fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+            if fs.exists(path):
+                files = fs.listFiles(path, True)
+                while files.hasNext():
+                    file = files.next()
+                    found.append((str(file.getPath()), file.getLen(), file.getModificationTime()))
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()[:20]
+
+
 def read_export(
     spark: SparkSession, data_dir: str, name: str, *, with_position: bool = False
 ) -> DataFrame:

@@ -62,6 +62,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def _versions(spark: SparkSession, table_dir: str) -> list[str]:
     fs, jpath = _fs(spark, table_dir)
     if not fs.exists(jpath):

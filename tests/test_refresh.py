@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from ledgerlens.plans.refresh import full_refreshed_summary, merge_payment_refresh, refreshed_client_summary, upsert_payment_refresh
 from ledgerlens.plans import refresh, retention
 
 from test_reference_sql import normalise
@@ -19,13 +18,24 @@ def test_upsert_is_idempotent(spark, sf001):
     assert _rows(first) == _rows(second)
 
 
-def test_incremental_summary_equals_full_recomputation(spark, odd):
+def test_refreshed_summary_covers_the_merged_payments(spark, odd, scratch_dir):
     retention.client_retention_summary(spark, odd)
-    incremental = refresh.refreshed_client_summary(spark, odd)
-    full = refresh.full_refreshed_summary(spark, odd)
-    assert _rows(incremental) == _rows(full.select(*incremental.columns))
-    again = refresh.refreshed_client_summary(spark, odd)
-    assert _rows(again) == _rows(incremental)
+    merged = refresh.upsert_payment_refresh(spark, odd)
+    merged.write.parquet(f"{scratch_dir}/payments.parquet")
+    for name in ("checkout_sessions", "payment_links"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{scratch_dir}/{name}.parquet")
+    refreshed = refresh.refreshed_client_summary(spark, odd)
+    assert _rows(refreshed) == _rows(retention.client_retention_summary(spark, scratch_dir))
+    assert _rows(refresh.refreshed_client_summary(spark, odd)) == _rows(refreshed)
+
+
+def test_merged_payments_keep_export_order(spark, odd):
+    ordered = refresh.merged_payments_in_order(spark, odd)
+    merged = refresh.merged_payments(spark, odd)
+    assert _rows(ordered.select(*merged.columns)) == _rows(merged)
+    later = {r["id"] for r in spark.read.parquet(f"{odd}/payment_refresh.parquet").select("id").collect()}
+    places = ordered.selectExpr("id", "_row_pos.source as source").collect()
+    assert all((r["source"] == 0) == (r["id"] in later) for r in places)
 
 
 def test_refresh_moving_payment_to_no_client(spark, sf0001, scratch_dir):
@@ -57,24 +67,22 @@ def test_refresh_moving_payment_to_no_client(spark, sf0001, scratch_dir):
     assert before == {"a@x.test": 2, "b@x.test": 2}
     after = {r["client_id"]: r for r in refresh.refreshed_client_summary(spark, folder).collect()}
     assert after["a@x.test"]["payments_count"] == 1 and after["b@x.test"]["payments_count"] == 1
-    assert _rows(refresh.full_refreshed_summary(spark, folder)) == _rows(
-        refresh.refreshed_client_summary(spark, folder)
-    )
 
 
-def test_grown_export_and_second_refresh(spark, sf0001, scratch_dir):
+def test_only_the_present_exports_count(spark, sf0001, scratch_dir):
     payments = spark.read.parquet(f"{sf0001}/payments.parquet")
-    refresh = spark.read.parquet(f"{sf0001}/payment_refresh.parquet")
+    later = spark.read.parquet(f"{sf0001}/payment_refresh.parquet")
     half = "crc32(id) % 2 = 0"
     for name in ("checkout_sessions", "payment_links"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{scratch_dir}/{name}.parquet")
     payments.where(half).write.parquet(f"{scratch_dir}/payments.parquet")
-    refresh.where(half).write.parquet(f"{scratch_dir}/payment_refresh.parquet")
-    upsert_payment_refresh(spark, scratch_dir)
+    later.where(half).write.parquet(f"{scratch_dir}/payment_refresh.parquet")
+    refresh.upsert_payment_refresh(spark, scratch_dir)
     payments.write.mode("overwrite").parquet(f"{scratch_dir}/payments.parquet")
-    refresh.where(f"not {half}").write.mode("overwrite").parquet(f"{scratch_dir}/payment_refresh.parquet")
-    merged = upsert_payment_refresh(spark, scratch_dir)
-    expected = merge_payment_refresh(payments, refresh)
+    later.where(f"not {half}").write.mode("overwrite").parquet(f"{scratch_dir}/payment_refresh.parquet")
+    merged = refresh.upsert_payment_refresh(spark, scratch_dir)
+    # Payments that only the first refresh held have the export's values again.
+    expected = refresh.merge_payment_refresh(payments, later.where(f"not {half}"))
     assert merged.count() == expected.count() and merged.exceptAll(expected).count() == 0
-    summary = refreshed_client_summary(spark, scratch_dir)
-    assert summary.exceptAll(full_refreshed_summary(spark, sf0001)).count() == 0
+    twice = refresh.upsert_payment_refresh(spark, scratch_dir)
+    assert twice.exceptAll(merged).count() == 0

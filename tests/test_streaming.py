@@ -113,6 +113,16 @@ def test_refresh_stream_upserts_and_replays_safely(spark, export_folder):
     assert _rows(refresh_stream.stream_refresh_upsert(spark, live)) == _rows(merged)
 
 
+def test_refresh_stream_sees_payments_added_later(spark, export_folder):
+    live, arrive = export_folder
+    arrive("payments", 2)
+    arrive("payment_refresh", 2)
+    refresh_stream.stream_refresh_upsert(spark, live)
+    arrive("payments", 4)
+    merged = refresh_stream.stream_refresh_upsert(spark, live)
+    assert _rows(merged) == _rows(refresh.merged_payments(spark, live).select(*merged.columns))
+
+
 def test_a_run_keeps_only_its_newest_versions(spark, scratch_dir):
     written, earlier = [], write_table(spark.range(1), "numbers", scope=scratch_dir)
     for n in range(2, 6):
