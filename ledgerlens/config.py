@@ -90,6 +90,28 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "payment_links": ("id", "name"),
 }
 
+# Headers that the processor's CSV exports must have, and the columns they become.
+PROCESSOR_HEADERS: dict[str, dict[str, str]] = {
+    "payments": {
+        "id": "id",
+        "Created date (UTC)": "created_date_utc",
+        "Amount": "amount",
+        "Amount Refunded": "amount_refunded",
+        "Customer Email": "customer_email",
+        "Customer Name": "customer_name",
+        "Card Address Zip": "card_address_zip",
+        "Payment Link ID": "payment_link_id",
+        "Line Item Summary": "line_item_summary",
+    },
+    "checkout_sessions": {
+        "Payment Link ID": "payment_link_id",
+        "Created (UTC)": "created_utc",
+        "Customer Email": "customer_email",
+        "Customer Name": "customer_name",
+    },
+    "payment_links": {"id": "id", "Name": "name"},
+}
+
 # Columns the transaction dataset needs from payments.
 TRANSACTION_REQUIRED_COLUMNS: tuple[str, ...] = (
     "payment_link_id", "customer_email", "customer_name",

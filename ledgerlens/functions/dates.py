@@ -28,6 +28,17 @@ def parse_iso_timestamp(c: Column | str) -> Column:
     )
 
 
+def parse_formatted_timestamp(c: Column | str, pattern: str) -> Column:
+    """Parse text in a given datetime pattern to ``TIMESTAMP_NTZ``; other text gives null.
+
+    The text is read as UTC and turned into elapsed time since 1970, so the
+    session's time zone and its clock changes play no part.
+    """
+    instant = F.try_to_timestamp(F.concat(_col(c), F.lit(" +00:00")), F.lit(f"{pattern} XXX"))
+    seconds = (F.unix_micros(instant) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def elapsed_days(start: Column | str, end: Column | str) -> Column:
     """Whole elapsed 24-hour days from ``start`` to ``end`` (null if either is null)."""
     return F.timestamp_diff("DAY", _col(start), _col(end))

@@ -6,13 +6,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import exports, modelling, monitoring, primary, refresh, retention, run, unified
+from ledgerlens.plans import exports, modelling, monitoring, primary, refresh, retention, run, saved_models, unified
 from ledgerlens.streaming import link_daily, refresh_stream, retention_stream, unified_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
     "analytics_run": run.analytics_run,
+    "saved_run_results": run.saved_run_results,
+    "score_refreshed_clients": saved_models.score_refreshed_clients,
+    "retention_summary_from_csv": retention.retention_summary_from_csv,
     "load_primary_exports": primary.load_primary_exports,
     "build_transaction_dataset": primary.build_transaction_dataset,
     "client_retention_summary": retention.client_retention_summary,
@@ -74,6 +77,7 @@ JOBS: dict[str, Job] = {
     "missed_payment_classification_report": modelling.missed_payment_classification_report,
     "train_missed_payment_models": modelling.train_missed_payment_models,
     "stream_link_daily_payments": link_daily.stream_link_daily_payments,
+    "stream_link_daily_payments_within": link_daily.stream_link_daily_payments_within,
     "stream_client_retention_summary": retention_stream.stream_client_retention_summary,
     "stream_unified_client_rollup": unified_stream.stream_unified_client_rollup,
     "stream_refresh_upsert": refresh_stream.stream_refresh_upsert,

@@ -20,11 +20,14 @@ from ledgerlens.operators.retention import (
 from ledgerlens.operators.stats import chi_square_test, contingency_counts
 from ledgerlens.plans.primary import (
     build_weighted_transactions,
+    clean_checkout,
+    clean_links,
     clean_payments,
     load_clean_tables,
     weighted_transaction_rows,
 )
 from ledgerlens.sources.exports import read_export
+from ledgerlens.sources.processor_csv import CsvLayout, read_processor_csv
 from ledgerlens.plans.sql_text import (
     CLEAN_PAYMENTS_CTE,
     SESSIONS_CTE,
@@ -52,6 +55,12 @@ def client_retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(client_summary_frame(spark, data_dir), "client_summary", scope=data_dir)
 
 
+def retention_summary_from_csv(spark: SparkSession, folder: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
+    """The client summary straight from CSV files with the processor's own headers and date format."""
+    payments, checkout, links = (read_processor_csv(spark, folder, name, layout) for name in ("payments", "checkout_sessions", "payment_links"))
+    return build_client_summary(build_weighted_transactions(clean_payments(payments), clean_checkout(checkout), clean_links(links)))
+
+
 def client_summary_inward_stripped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client summary with postcodes read after removing the inward code,
     so full postcodes of single-digit districts (``BR1 2AB``) are kept."""

@@ -56,6 +56,40 @@ def stream_link_daily_payments(
     return result_table(spark, data_dir, TABLE, SCHEMA).select(*[c.split()[0] for c in SCHEMA.split(", ")])
 
 
+def link_daily_aggregates_within(payments: DataFrame, lateness_days: int) -> DataFrame:
+    """The same totals when no row may be more than ``lateness_days`` behind the latest day seen before.
+
+    Later rows are left out, which lets ids and totals of older days leave the
+    state.  A payment id counts once per day, with the values that came first.
+    """
+    day = F.to_date(parse_iso_timestamp("created_date_utc"))
+    rows = payments.select("id", "payment_link_id", "amount", "amount_refunded", day.cast("timestamp").alias("_day")).where("_day is not null")
+    # Days begin at midnight: half a day more keeps the last permitted day in and the one before it out.
+    unique = rows.withWatermark("_day", f"{lateness_days} days 12 hours").dropDuplicates(["id", "_day"])
+    return unique.groupBy("payment_link_id", "_day").agg(
+        F.count("*").alias("payments"),
+        F.sum("amount").cast("double").alias("gross_amount"),
+        F.sum(F.coalesce("amount_refunded", F.lit(0))).cast("double").alias("refunded_amount"),
+    )
+
+
+def stream_link_daily_payments_within(
+    spark: SparkSession, data_dir: str, *, lateness_days: int = 30, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Per-link, per-day totals over payments files as they arrive, forgetting ids older than
+    the lateness limit; returns the written result table."""
+    use_rocksdb_state(spark)
+    stream = read_export_stream(spark, data_dir, "payments", PAYMENTS_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    totals = link_daily_aggregates_within(stream, lateness_days)
+    table, columns = f"{TABLE}_within_{lateness_days}_days", [c.split()[0] for c in SCHEMA.split(", ")]
+
+    def dated(batch: DataFrame) -> DataFrame:
+        return batch.withColumn("day", F.to_date("_day")).select(*columns)
+
+    run_to_completion(totals, upsert_sink(data_dir, table, KEYS, finish=dated), checkpoint_location(spark, data_dir, table))
+    return result_table(spark, data_dir, table, SCHEMA).select(*columns)
+
+
 # The totals, stated in SQL.
 STREAM_LINK_DAILY_PAYMENTS_SQL = """
 WITH dedup AS (SELECT DISTINCT * FROM payments),

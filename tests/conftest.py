@@ -26,8 +26,6 @@ def spark():
     sc = session.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     sc.setCheckpointDir(configured or os.path.join(scratch, "checkpoints"))
-    if not configured:
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
 
 

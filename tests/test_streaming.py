@@ -8,6 +8,7 @@ import shutil
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import refresh, retention, unified
 from ledgerlens.sources.tables import latest_table, replace_table, table_dir, write_table
@@ -147,3 +148,34 @@ def test_each_batch_is_evaluated_once(spark, scratch_dir):
     stream = spark.readStream.schema("id long").parquet(f"{scratch_dir}/in").mapInArrow(count, "id long")
     run_to_completion(stream, read_twice, f"{scratch_dir}/progress", output_mode="append")
     assert seen.value == 10
+
+
+def test_late_rows_are_left_out_after_a_restart(spark, sf0001, scratch_dir):
+    # Made-up payments: the second arrival holds one row in time, one just too late, a repeat and one without a date.
+    schema = spark.read.parquet(f"{sf0001}/payments.parquet").schema
+    names = ["id", "payment_link_id", "created_date_utc", "amount", "amount_refunded"]
+
+    def arrive(rows):
+        table = spark.createDataFrame(rows, "id string, payment_link_id string, created_date_utc string, amount double, amount_refunded double")
+        cells = [table[f.name].cast(f.dataType).alias(f.name) if f.name in names else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+        table.select(*cells).write.mode("append").parquet(f"{scratch_dir}/payments.parquet")
+        return {(r["payment_link_id"], str(r["day"])): (r["payments"], r["gross_amount"], r["refunded_amount"]) for r in link_daily.stream_link_daily_payments_within(spark, scratch_dir).collect()}
+
+    first = arrive([("a", "l", "2024-03-31 23:00:00", 5.0, None), ("a", "l", "2024-03-31 23:00:00", 5.0, None), ("b", None, "2024-01-01 00:00:00", 1.0, 1.0)])
+    assert first == {("l", "2024-03-31"): (1, 5.0, 0.0), (None, "2024-01-01"): (1, 1.0, 1.0)}
+    second = arrive([
+        ("c", "l", "2024-03-01 12:00:00", 2.0, 0.5), ("d", "l", "2024-02-29 23:59:59", 9.0, None),
+        ("a", "l", "2024-03-31 23:00:00", 7.0, None), ("e", "l", "not a date", 9.0, None),
+    ])
+    assert second == first | {("l", "2024-03-01"): (1, 2.0, 0.5)}
+    assert {(r["payment_link_id"], str(r["day"])) for r in link_daily.stream_link_daily_payments_within(spark, scratch_dir).collect()} == set(second)
+
+
+def test_changed_sessions_restate_the_summary(spark, export_folder):
+    live, arrive = export_folder
+    arrive("payments", 4)
+    retention_stream.stream_client_retention_summary(spark, live)
+    sessions = spark.read.parquet(f"{live}/checkout_sessions.parquet").limit(10).toPandas()
+    sessions.to_parquet(f"{live}/checkout_sessions.parquet", coerce_timestamps="us")
+    streamed = retention_stream.stream_client_retention_summary(spark, live)
+    assert _rows(streamed) == _rows(retention.client_summary_frame(spark, live))
