@@ -19,10 +19,10 @@ from ledgerlens.operators.cleaning import (
     q,
     strip_columns,
 )
+from ledgerlens.operators.customer_rollup import customer_aggregates, finish_rollup
 from ledgerlens.operators.encoding import fit_encoding
 from ledgerlens.operators.grouping import propagate_first_non_null_by_group
 from ledgerlens.operators.reports import lower_triangle
-from ledgerlens.operators.retention import build_customer_rollup
 from ledgerlens.operators.stats import correlation_matrix
 from ledgerlens.operators.validate import quality_profile, validate_non_empty
 from ledgerlens.plans.primary import enrich_class_columns, transaction_columns, transaction_rows
@@ -75,7 +75,9 @@ def load_unified_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_level_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_customer_rollup(unified_frame(spark, data_dir))
+    """The customer rollup in one pass over the payments; class text is filled within the aggregates."""
+    payments = read_export(spark, data_dir, "payments", with_position=True)
+    return finish_rollup(customer_aggregates(payments, F.col(ROW_POS)))
 
 
 def client_level_unified(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,11 +84,22 @@ def _py_type(text):
     return "ASC" if "asc" in _words(text) else "ACD"
 
 
+def _capital(letter):
+    return "A" <= letter <= "Z"
+
+
 def _py_postcode(text):
     if text is None:
         return None
-    m = re.match(r"[A-Z]{1,2}\d{1,2}[A-Z]?", text.upper().replace(" ", ""))
-    return m.group(0) if m and m.group(0) in VALID_POSTCODES else None
+    # One or two letters, one or two digits and a letter if one follows, as many of each as there are.
+    text, end = text.upper().replace(" ", ""), 0
+    for allowed, least, most in ((_capital, 1, 2), (str.isdecimal, 1, 2), (_capital, 0, 1)):
+        start = end
+        while end < len(text) and end - start < most and allowed(text[end]):
+            end += 1
+        if end - start < least:
+            return None
+    return text[:end] if text[:end] in VALID_POSTCODES else None
 
 
 def _py_postcode_stripped(text):
