@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.scratch import stored
-from ledgerlens.llm.text_batches import WHITE_SPACE, RangeHash, column_bytes, lower_ascii, text_slices, word_spans
+from ledgerlens.llm.text_batches import WHITE_SPACE, RangeHash, column_bytes, lower_ascii, mix, text_slices, word_spans
 
 SHINGLE_WORDS = 4
 #: Least similarity, in percent.
@@ -24,7 +24,12 @@ COMMON_SHINGLES = 100_000
 SHARED = 16
 #: Members of one group, and visitors to them, that are opened together.
 GROUP_ROWS = 4_096
-SETS = "doc_id long, n_shingles long, h1 long, h2 long, home long, prefix array<long>"
+#: Shingles of all rows that are gathered in one task to find near copies.
+GROUP_SHINGLES = 4_000_000
+#: Orders of all shingles whose first ones bring near copies together; they save work and decide nothing.
+ORDERS = np.array([0, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+SETS = "doc_id long, n_shingles long, h1 long, h2 long, firsts array<long>, prefix array<long>"
+LINKS = "a long, b long"
 
 
 def shingle_sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -72,20 +77,34 @@ def group_visits(asked: DataFrame, most: int = GROUP_ROWS) -> DataFrame:
     return visits.select("doc_id", "group", "part", F.explode(blocks).alias("block"), "member")
 
 
+def near_places(rows: DataFrame, most: int = GROUP_ROWS) -> DataFrame:
+    """(doc_id, group, part, block, member) for the groups of ``rows`` (doc_id, n_shingles, group) that hold several.
+
+    Large groups are dealt to parts that don't meet: what they miss is found later.
+    """
+    sizes = rows.groupBy("group").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles")).where("rows > 1")
+    parts = F.ceil(F.greatest(F.col("rows") / most, F.col("shingles") / GROUP_SHINGLES))
+    placed = rows.join(sizes.select("group", parts.alias("parts")), "group")
+    return placed.select("doc_id", "group", F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part"), F.lit(0).alias("block"), F.lit(True).alias("member"))
+
+
 def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``documents``.
 
     Documents link when their shingle sets overlap in ``percent`` of their union
     or more; component_id is the smallest doc_id reachable by links.  Null texts
     and texts without words have no shingles and link with nothing; a null id
-    stays alone.
-
-    Equal sets are compared once.  Each set's home is the group of its smallest
-    hash, which similar sets mostly share.  Two similar sets also share some of
-    the first shingles (rarest first) of each, so the matrix of these shingles
-    and groups leads a document to every group that may hold a partner.  A group
-    is opened for those documents only whose overlap with the union of its
-    members' shingles is large enough.
+    stays alone.  Rows that share an id are one document with several sets.
+
+    Equal sets are compared once.  Near copies are brought together first, by the
+    smallest shingles of their sets, and form the groups of the matrix; sets
+    without near copies are groups of their own.  Two similar sets also share some
+    of the first shingles (rarest first) of each, so the matrix of these shingles
+    and groups leads a document to every other group that may hold a partner.
+    Documents of one group are joined already, and of two groups the smaller one's
+    documents visit the larger, so the visits grow with the documents.  A group is
+    opened for those only whose overlap with the union of its members' shingles is
+    large enough.
     """
     common = np.append(common_shingles(documents, size), np.iinfo(np.int64).max)
 
@@ -98,8 +117,9 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
                 needed = len(own) - least + min(SHARED, least)
                 last = common[np.searchsorted(common, own)] == own
                 prefix = np.concatenate([own[~last], own[last]])[:needed]
-                rows.append((len(own), *digest.tolist(), int(own[0]) if len(own) else None, prefix))
-            types = [pa.int64()] * 4 + [pa.list_(pa.int64())]
+                firsts = [int(mix(own.view(np.uint64) ^ order).min().view(np.int64)) for order in ORDERS] if len(own) else []
+                rows.append((len(own), *digest.tolist(), firsts, prefix))
+            types = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 2
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), *(pa.array(c, t) for c, t in zip(zip(*rows), types))], [c.split()[0] for c in SETS.split(", ")])
 
     sets = stored(documents.select("doc_id", "text").mapInArrow(summarise, SETS), "shingle-sets")
@@ -108,30 +128,53 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     one_each = sets.join(firsts, [*same, "doc_id"])
     tokens = one_each.select("doc_id", F.explode("prefix").alias("token"))
     shared = tokens.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("token")
-    matrix = stored(tokens.join(shared, "token").join(one_each.select("doc_id", "n_shingles", "home"), "doc_id"), "token-groups")
     # A partner has at least ``percent`` of a set's shingles, so both have to share SHARED unless one may be too small for that.
     small = F.col("n_shingles") * percent * percent < SHARED * 10_000
-    columns = matrix.select("token", F.col("home").alias("group")).distinct()
-    overlap = matrix.select("doc_id", "n_shingles", "token").join(columns, "token").groupBy("doc_id", "n_shingles", "group").agg(F.count("*").alias("shared"))
-    homes = matrix.select("doc_id", "home").distinct()
-    asked = stored(overlap.where(small | (F.col("shared") >= SHARED)).select("doc_id", "group").join(homes, "doc_id"), "group-visits")
-    visits = group_visits(asked).select("doc_id", F.struct("group", "part", "block", "member").alias("visit"))
-    routes = visits.groupBy("doc_id").agg(F.collect_list("visit").alias("visits"))
+    matrix = tokens.join(shared, "token").groupBy("doc_id").agg(F.collect_list("token").alias("tokens"))
+    able = matrix.join(one_each.select("doc_id", "n_shingles", "firsts"), "doc_id").where(small | (F.size("tokens") >= SHARED))
+    able = stored(able, "token-groups")
 
     def load(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             packed = [own.tobytes() for own in shingle_sets(batch, size)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), batch.column("visits"), pa.array(packed, pa.binary())], ["doc_id", "visits", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "shingles"])
 
-    loaded = documents.select("doc_id", "text").join(routes, "doc_id").mapInArrow(load, "doc_id long, visits array<struct<group:long,part:int,block:int,member:boolean>>, shingles binary")
-    rows = loaded.select("doc_id", "shingles", F.explode("visits").alias("visit")).select("visit.*", "doc_id", "shingles")
+    wanted = documents.select("doc_id", "text").join(able.select("doc_id").distinct(), "doc_id")
+    loaded = stored(wanted.mapInArrow(load, "doc_id long, shingles binary"), "shingles")
 
     def open_group(table: pa.Table) -> pa.Table:
         a, b = _link_rows(table.column("doc_id").to_numpy(), table.column("member").to_numpy(), [np.frombuffer(x, np.int64) for x in table.column("shingles").to_pylist()], percent)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    links = rows.groupBy("group", "part", "block").applyInArrow(open_group, "a long, b long")
-    components = connected_components(links).withColumnRenamed("id", "doc_id")
+    def links(places: DataFrame) -> DataFrame:
+        return loaded.join(places, "doc_id").groupBy("group", "part", "block").applyInArrow(open_group, LINKS)
+
+    def joined(earlier: DataFrame | None, more: DataFrame) -> DataFrame:
+        known = more if earlier is None else more.unionByName(earlier.select(F.col("id").alias("a"), F.col("component_id").alias("b")))
+        return connected_components(known)
+
+    def grouped(rows: DataFrame, components: DataFrame) -> DataFrame:
+        return rows.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("home", F.coalesce("component_id", "doc_id")).drop("component_id")
+
+    # Near copies: by the first shingle in one order, then one document of each component so far in the other orders.
+    components = joined(None, links(near_places(able.select("doc_id", "n_shingles", F.col("firsts")[0].alias("group")))))
+    others = grouped(able, components).select("doc_id", "n_shingles", "home", F.explode(F.slice("firsts", 2, len(ORDERS))).alias("group"))
+    one_of_each = others.groupBy("group", "home").agg(F.min(F.struct("doc_id", "n_shingles")).alias("row")).select("row.*", "group")
+    components = joined(components, links(near_places(one_of_each)))
+
+    groups = stored(grouped(able, components).select("doc_id", "n_shingles", "tokens", "home"), "groups")
+    sizes = groups.groupBy("home").agg(F.count("*").alias("rank"))
+    rows = groups.join(sizes, "home").select("doc_id", "n_shingles", "home", F.struct("rank", "home").alias("place"), F.explode("tokens").alias("token"))
+    between = rows.groupBy("token").agg(F.min("home").alias("low"), F.max("home").alias("high")).where("low < high").select("token")
+    rows = stored(rows.join(between, "token"), "group-tokens")
+    columns = rows.select("token", F.col("place").alias("other")).distinct()
+    overlap = rows.join(columns, "token").where("other > place").groupBy("doc_id", "n_shingles", "home", "other").agg(F.count("*").alias("shared"))
+    visitors = overlap.where(small | (F.col("shared") >= SHARED)).select("doc_id", F.col("other.home").alias("group"), "home")
+    visitors = stored(visitors, "group-visits")
+    members = groups.select("doc_id", F.col("home").alias("group"), "home").join(visitors.select("group").distinct(), "group", "left_semi")
+    asked = visitors.unionByName(members.select("doc_id", "group", "home"))
+    components = joined(components, links(group_visits(asked))).withColumnRenamed("id", "doc_id")
+
     classes = firsts.join(components, "doc_id", "left").select(*same, F.coalesce("component_id", "doc_id").alias("component_id"))
     found = sets.select("doc_id", *same).join(classes, same, "left")
     alone = F.col("doc_id").isNull() | F.col("component_id").isNull()
