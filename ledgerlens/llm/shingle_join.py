@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
@@ -19,13 +19,15 @@ SHINGLE_WORDS = 4
 #: Least similarity, in percent.
 LEAST_PERCENT = 85
 #: The shingles of most documents that are put last in the common order; the order changes the work, never the result.
-COMMON_SHINGLES = 100_000
+COMMON_SHINGLES = 1_000_000
 #: Shingles that the first parts of two similar sets must share; small sets need one.
 SHARED = 16
 #: Members of one group, and visitors to them, that are opened together.
 GROUP_ROWS = 4_096
 #: Shingles of all rows that are gathered in one task to find near copies.
 GROUP_SHINGLES = 4_000_000
+#: Similarity, in percent, from which sets with one smallest shingle form a group.
+GROUP_PERCENT = 25
 #: Orders of all shingles whose first ones bring near copies together; they save work and decide nothing.
 ORDERS = np.array([0, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 SETS = "doc_id long, n_shingles long, h1 long, h2 long, firsts array<long>, prefix array<long>"
@@ -48,12 +50,12 @@ def shingle_sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
 
 
 def common_shingles(documents: DataFrame, size: int, most: int = COMMON_SHINGLES) -> np.ndarray:
-    """Shingles that many documents share, counted over all documents (those seen once in a block are left out)."""
+    """Shingles that many documents share, counted over all documents (those that a block of text holds once are left out)."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             shingles, n = np.unique(np.concatenate(shingle_sets(batch, size)), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(shingles[n > 2]), pa.array(n[n > 2])], ["shingle", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(shingles[n > 1]), pa.array(n[n > 1])], ["shingle", "n"])
 
     counted = documents.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     return np.sort(counted.orderBy(F.desc("n"), "shingle").limit(most).select("shingle").toPandas()["shingle"].to_numpy(np.int64))
@@ -96,15 +98,15 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     and texts without words have no shingles and link with nothing; a null id
     stays alone.  Rows that share an id are one document with several sets.
 
-    Equal sets are compared once.  Near copies are brought together first, by the
-    smallest shingles of their sets, and form the groups of the matrix; sets
-    without near copies are groups of their own.  Two similar sets also share some
-    of the first shingles (rarest first) of each, so the matrix of these shingles
-    and groups leads a document to every other group that may hold a partner.
-    Documents of one group are joined already, and of two groups the smaller one's
-    documents visit the larger, so the visits grow with the documents.  A group is
-    opened for those only whose overlap with the union of its members' shingles is
-    large enough.
+    Equal sets are compared once.  Sets that are a quarter alike are brought together
+    first, by their smallest shingles, and form the groups of the matrix; others
+    are groups of their own.  Two similar sets also share some of the first
+    shingles (rarest first) of each, so the matrix of these shingles and groups
+    leads a document to every other group that may hold a partner.  Of two groups
+    the smaller one's documents visit the larger, so that a large group of near
+    copies is no one's visitor.  A group is opened for its members and for those
+    visitors only whose overlap with the union of its members' shingles is large
+    enough.
     """
     common = np.append(common_shingles(documents, size), np.iinfo(np.int64).max)
 
@@ -127,10 +129,11 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     firsts = sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("doc_id"))
     one_each = sets.join(firsts, [*same, "doc_id"])
     tokens = one_each.select("doc_id", F.explode("prefix").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("token")
+    holders = Window.partitionBy("token")
+    shared = tokens.select("doc_id", "token", F.min("doc_id").over(holders).alias("low"), F.max("doc_id").over(holders).alias("high")).where("low < high")
     # A partner has at least ``percent`` of a set's shingles, so both have to share SHARED unless one may be too small for that.
     small = F.col("n_shingles") * percent * percent < SHARED * 10_000
-    matrix = tokens.join(shared, "token").groupBy("doc_id").agg(F.collect_list("token").alias("tokens"))
+    matrix = shared.groupBy("doc_id").agg(F.collect_list("token").alias("tokens"))
     able = matrix.join(one_each.select("doc_id", "n_shingles", "firsts"), "doc_id").where(small | (F.size("tokens") >= SHARED))
     able = stored(able, "token-groups")
 
@@ -142,38 +145,31 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     wanted = documents.select("doc_id", "text").join(able.select("doc_id").distinct(), "doc_id")
     loaded = stored(wanted.mapInArrow(load, "doc_id long, shingles binary"), "shingles")
 
-    def open_group(table: pa.Table) -> pa.Table:
-        a, b = _link_rows(table.column("doc_id").to_numpy(), table.column("member").to_numpy(), [np.frombuffer(x, np.int64) for x in table.column("shingles").to_pylist()], percent)
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    def links(places: DataFrame, least: int) -> DataFrame:
+        def open_group(table: pa.Table) -> pa.Table:
+            a, b = _link_rows(table.column("doc_id").to_numpy(), table.column("member").to_numpy(), [np.frombuffer(x, np.int64) for x in table.column("shingles").to_pylist()], least)
+            return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    def links(places: DataFrame) -> DataFrame:
         return loaded.join(places, "doc_id").groupBy("group", "part", "block").applyInArrow(open_group, LINKS)
 
-    def joined(earlier: DataFrame | None, more: DataFrame) -> DataFrame:
-        known = more if earlier is None else more.unionByName(earlier.select(F.col("id").alias("a"), F.col("component_id").alias("b")))
-        return connected_components(known)
+    def grouped(components: DataFrame) -> DataFrame:
+        return able.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("home", F.coalesce("component_id", "doc_id"))
 
-    def grouped(rows: DataFrame, components: DataFrame) -> DataFrame:
-        return rows.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("home", F.coalesce("component_id", "doc_id")).drop("component_id")
-
-    # Near copies: by the first shingle in one order, then one document of each component so far in the other orders.
-    components = joined(None, links(near_places(able.select("doc_id", "n_shingles", F.col("firsts")[0].alias("group")))))
-    others = grouped(able, components).select("doc_id", "n_shingles", "home", F.explode(F.slice("firsts", 2, len(ORDERS))).alias("group"))
+    # Groups: by the first shingle in one order, then with one document of each group so far in the other orders.
+    near = connected_components(links(near_places(able.select("doc_id", "n_shingles", F.col("firsts")[0].alias("group"))), GROUP_PERCENT))
+    others = grouped(near).select("doc_id", "n_shingles", "home", F.explode(F.slice("firsts", 2, len(ORDERS))).alias("group"))
     one_of_each = others.groupBy("group", "home").agg(F.min(F.struct("doc_id", "n_shingles")).alias("row")).select("row.*", "group")
-    components = joined(components, links(near_places(one_of_each)))
+    more = links(near_places(one_of_each), GROUP_PERCENT).unionByName(near.select(F.col("id").alias("a"), F.col("component_id").alias("b")))
+    groups = stored(grouped(connected_components(more)).select("doc_id", "n_shingles", "tokens", "home"), "groups")
 
-    groups = stored(grouped(able, components).select("doc_id", "n_shingles", "tokens", "home"), "groups")
-    sizes = groups.groupBy("home").agg(F.count("*").alias("rank"))
-    rows = groups.join(sizes, "home").select("doc_id", "n_shingles", "home", F.struct("rank", "home").alias("place"), F.explode("tokens").alias("token"))
-    between = rows.groupBy("token").agg(F.min("home").alias("low"), F.max("home").alias("high")).where("low < high").select("token")
-    rows = stored(rows.join(between, "token"), "group-tokens")
+    sizes = groups.groupBy("home").agg(F.count("*").alias("members"))
+    rows = groups.join(sizes, "home").select("doc_id", "n_shingles", F.struct("members", "home").alias("place"), F.explode("tokens").alias("token"))
     columns = rows.select("token", F.col("place").alias("other")).distinct()
-    overlap = rows.join(columns, "token").where("other > place").groupBy("doc_id", "n_shingles", "home", "other").agg(F.count("*").alias("shared"))
-    visitors = overlap.where(small | (F.col("shared") >= SHARED)).select("doc_id", F.col("other.home").alias("group"), "home")
-    visitors = stored(visitors, "group-visits")
-    members = groups.select("doc_id", F.col("home").alias("group"), "home").join(visitors.select("group").distinct(), "group", "left_semi")
-    asked = visitors.unionByName(members.select("doc_id", "group", "home"))
-    components = joined(components, links(group_visits(asked))).withColumnRenamed("id", "doc_id")
+    overlap = rows.join(columns, "token").where("other > place").groupBy("doc_id", "n_shingles", "place", "other").agg(F.count("*").alias("shared"))
+    visitors = stored(overlap.where(small | (F.col("shared") >= SHARED)).select("doc_id", F.col("other.home").alias("group"), F.col("place.home").alias("home")), "group-visits")
+    opened = visitors.select(F.col("group").alias("home")).union(sizes.where("members > 1").select("home")).distinct()
+    members = groups.join(opened, "home", "left_semi").select("doc_id", F.col("home").alias("group"), "home")
+    components = connected_components(links(group_visits(visitors.unionByName(members)), percent)).withColumnRenamed("id", "doc_id")
 
     classes = firsts.join(components, "doc_id", "left").select(*same, F.coalesce("component_id", "doc_id").alias("component_id"))
     found = sets.select("doc_id", *same).join(classes, same, "left")
