@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontamination, packing, secret_scan, shingle_join, toxicity
@@ -18,30 +18,49 @@ from ledgerlens.llm.scratch import new_folder
 NEAR_SHINGLE_WORDS, NEAR_PERCENT = 5, 80
 
 
+def packed(docs: DataFrame, *apart: str) -> DataFrame:
+    """The texts with the row's columns as one, except those set ``apart``, so that no column's name can clash."""
+    return docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in apart]).alias("row"))
+
+
+def unpacked(rows: DataFrame, columns: list[str], text: Column) -> DataFrame:
+    """The columns of packed rows in their order, with the given text."""
+    return rows.select(*[(text if c == "text" else F.col("row").getField(c)).alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the toxicity model, fitted on the labelled ones, does not reject."""
-    labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet"))
-    return toxicity.score(docs, toxicity.fit(docs, labels)).where("predicted = 0").select(*docs.columns)
+    """Documents that the toxicity model, fitted on the labelled ones, does not reject; each row is judged by its text.
+
+    Where the labels teach no sign of toxic text, nothing is rejected.
+    """
+    model = toxicity.fit(docs, spark.read.parquet(os.path.join(data_dir, "labels.parquet")))
+    if not model.weights.any():
+        return docs
+    scored = toxicity.score(packed(docs, "text"), model)
+    return unpacked(scored.where("predicted = 0"), docs.columns, F.col("text"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
+    """The document with the smallest id of every group of near duplicates.
+
+    Rows without an id stay; rows that share one stay or go together.
+    """
     groups = shingle_join.similar_documents(docs, NEAR_SHINGLE_WORDS, NEAR_PERCENT)
-    later = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    later = groups.where("component_id < doc_id").select(F.col("doc_id").alias("later")).distinct()
+    return docs.join(later, docs["doc_id"] == later["later"], "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item; the text decides, so ids may be missing or repeat."""
     items = spark.read.parquet(os.path.join(data_dir, "benchmark.parquet"))
     found = decontamination.match_items(docs, items).where(F.size("spans") > 0).select(secret_scan.content_address(F.col("text")).alias("address")).distinct()
-    return docs.join(found, secret_scan.content_address(docs["text"]) == found["address"], "left_anti").select(*docs.columns)
+    return docs.join(found, secret_scan.content_address(docs["text"]) == found["address"], "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with every secret in their texts replaced by its kind in brackets; ids may be missing or repeat."""
-    located, _ = secret_scan.scan_versions(docs.select("text", F.struct(*docs.columns).alias("row")))
-    return located.select("row.*", "spans").withColumn("text", secret_scan.masked(F.col("text"), F.col("spans"))).select(*docs.columns)
+    located, _ = secret_scan.scan_versions(packed(docs))
+    return unpacked(located, docs.columns, secret_scan.masked(F.col("row").getField("text"), F.col("spans")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
