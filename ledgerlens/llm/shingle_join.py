@@ -25,7 +25,9 @@ SHARED = 16
 #: Members of one group, and visitors to them, that are opened together.
 GROUP_ROWS = 4_096
 #: Shingles of all rows that are gathered in one task to find near copies.
-GROUP_SHINGLES = 4_000_000
+GROUP_SHINGLES = 2_000_000
+#: Text whose shingles a task holds at once.
+SLICE_BYTES = 1 << 20
 #: Similarity, in percent, from which sets with one smallest shingle form a group.
 GROUP_PERCENT = 25
 #: Orders of all shingles whose first ones bring near copies together; they save work and decide nothing.
@@ -111,7 +113,7 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     common = np.append(common_shingles(documents, size), np.iinfo(np.int64).max)
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             rows = []
             for own in shingle_sets(batch, size):
                 digest = np.frombuffer(hashlib.blake2b(own.tobytes(), digest_size=16).digest(), np.int64)
@@ -138,7 +140,7 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     able = stored(able, "token-groups")
 
     def load(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             packed = [own.tobytes() for own in shingle_sets(batch, size)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "shingles"])
 

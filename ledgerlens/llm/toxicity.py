@@ -23,6 +23,8 @@ TRAIN_ROWS = 10_000
 FEATURES = 2_048
 #: Least log-count ratio of such a bucket; weaker ones are mostly chance and make the fit large.
 LEAST_RATIO = 1.0
+#: Text whose n-grams a task holds at once; they take some hundred times its size.
+SLICE_BYTES = 1 << 20
 THRESHOLD = 0.3
 SMOOTHING = 0.5
 RIDGE = 1e-3
@@ -66,7 +68,7 @@ def ngram_positions(texts: list[str | None], keep: np.ndarray | None = None) ->
 
 def _count_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, 1 << BUCKET_BITS), np.int64)
-    for part in text_slices(batches):
+    for part in text_slices(batches, limit=SLICE_BYTES):
         for label, text in zip(part.column("toxic").to_pylist(), part.column("text").to_pylist()):
             present = np.zeros(1 << BUCKET_BITS, bool)
             present[ngram_positions([text])[1]] = True
@@ -109,7 +111,7 @@ def fit(documents: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -
     keep[buckets] = True
 
     def active(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=SLICE_BYTES):
             row, bucket = _distinct(*ngram_positions(part.column("text").to_pylist(), keep))
             cuts = np.searchsorted(row, np.arange(part.num_rows + 1))
             lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(bucket, pa.int32()))
@@ -161,7 +163,7 @@ def score(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     rows = documents.select("text", others.alias("others"))
 
     def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=SLICE_BYTES):
             rows, buckets = _distinct(*ngram_positions(part.column("text").to_pylist(), keep))
             margin = np.bincount(rows, weights[buckets], part.num_rows) + bias
             values = 1 / (1 + np.exp(-np.clip(margin, -700, 700)))
