@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.llm.pre_tokens import text_ids
 from ledgerlens.llm.scratch import stored
 from ledgerlens.llm.text_batches import text_slices
-from ledgerlens.llm.word_ids import word_ids
 
 CAPACITY = 2048
 END_ID = 0
@@ -100,13 +100,13 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACI
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = word_ids(tokenizer_file, spaces_matter=False), TaskContext.get().partitionId()
+        encoder, part = text_ids(tokenizer_file), TaskContext.get().partitionId()
         end, seen = np.array([end_id], "<u4").tobytes(), defaultdict(int)
         for batch in text_slices(batches):
-            texts = batch.column("text").cast(pa.large_binary()).to_pylist()
-            rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
-                ids += end
+            encoded, first = encoder.encode(batch.column("text"))
+            raw, bounds, rows = encoded.astype("<u4").tobytes(), (4 * first).tolist(), []
+            for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), bounds, bounds[1:]):
+                ids = raw[a:b] + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at : at + 4 * capacity]
                     length = len(own) // 4
