@@ -1,4 +1,4 @@
-"""Token counts per document from the piece counts of distinct words."""
+"""Token counts per document from the piece counts of distinct pre-tokens."""
 
 from __future__ import annotations
 
@@ -7,97 +7,105 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.text_batches import RangeHash, byte_table, column_bytes, text_slices, word_spans
+from ledgerlens.llm.pre_tokens import PreTokens, text_ids
+from ledgerlens.llm.scratch import stored
+from ledgerlens.llm.text_batches import text_slices
 
 TOKEN_LIMIT = 2048
-#: Words are dealt to so many buckets for each shuffle partition; one task counts one bucket at a time.
-BUCKETS_PER_PARTITION = 2
-#: Text that becomes one block of word frequencies.
-BLOCK_BYTES = 8 << 20
-ENCODE_AT_ONCE = 10_000
-#: Blanks and line feeds always end a pre-token.
-BLANKS = byte_table((0x0A, 0x0A), (0x20, 0x20))
-#: first: number of the block's first document. Blocks list their documents once; the other rows hold, for a
-#: bucket, the block's distinct words and (word, document, frequency) as packed integers.
-BLOCKS = "bucket int, first long, doc_ids array<long>, n_bytes array<long>, words array<binary>, word binary, doc binary, n binary"
-BLOCK_TYPES = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary()), pa.binary(), pa.binary(), pa.binary()]
-BLOCK_NAMES = [c.split()[0] for c in BLOCKS.split(", ")]
-
-
-def _word_frequencies(buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    first = TaskContext.get().partitionId() << 40
-    bounds = np.array([(1 << 64) * b // buckets for b in range(buckets)], np.uint64)
-    for batch in text_slices(batches, limit=BLOCK_BYTES):
-        data, offsets = column_bytes(batch.column("text"))
-        rows = [(first % buckets, first, batch.column("doc_id").to_pylist(), np.diff(offsets).tolist(), [], b"", b"", b"")]
-        starts, ends, first_word = word_spans(data, offsets, BLANKS)
-        if len(starts):
-            # Hashes sort the words into buckets and find equal ones inside the block.
-            hashes = RangeHash(data)(starts, ends)
-            order = np.argsort(hashes, kind="stable")
-            ordered = hashes[order]
-            new = np.append(True, ordered[1:] != ordered[:-1])
-            docs = np.repeat(np.arange(batch.num_rows), np.diff(first_word))
-            pairs, n = np.unique((np.cumsum(new) - 1) * batch.num_rows + docs[order], return_counts=True)
-            word, doc = np.divmod(pairs, batch.num_rows)
-            example, text = order[new], data.tobytes()
-            cuts = np.append(np.searchsorted(ordered[new], bounds), len(example))
-            for bucket in np.flatnonzero(np.diff(cuts)).tolist():
-                low, high = cuts[bucket], cuts[bucket + 1]
-                a, b = np.searchsorted(word, (low, high))
-                words = [text[s:e] for s, e in zip(starts[example[low:high]].tolist(), ends[example[low:high]].tolist())]
-                packed = [x.astype("<u4").tobytes() for x in (word[a:b] - low, doc[a:b], n[a:b])]
-                rows.append((bucket, first, [], [], words, *packed))
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), BLOCK_TYPES)], BLOCK_NAMES)
-        first += batch.num_rows
-
-
-def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+#: A pre-token is common if it makes up one in so many of all, so there are no more than this.
+COMMON = 1_000_000
+#: Rows whose pre-tokens are looked up together.
+ROWS_AT_ONCE = 200_000
+
+#: A document's own row has no word, and its common pre-tokens' pieces as n; the others have a word and its frequency.
+FREQUENCIES = pa.schema([("key", pa.int64()), ("row", pa.int64()), ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("word", pa.string()), ("n", pa.int64())])
+
+
+def common_pieces(documents: DataFrame, tokenizer_file: str, most: int = COMMON) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes in order, piece counts) of the common pre-tokens, ``most`` at most.
+
+    Pre-tokens that no slice of the texts has twice are not counted; they are rare.
+    """
+
+    def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            found = PreTokens(batch.column("text"))
+            _, examples, n = np.unique(found.hashes(), return_index=True, return_counts=True)
+            words = [None, *found.texts(examples[n > 1])]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(np.append(n.sum(), n[n > 1]), pa.int64())], ["word", "n"])
+
+    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_pieces = text_ids(tokenizer_file).count(batch.column("word"))
+            hashes = PreTokens(batch.column("word")).hashes()
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n_pieces)], ["hash", "pieces"])
+
+    counts = stored(documents.select("text").mapInArrow(repeated, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "pre-tokens")
+    total = counts.where("word is null").first()
+    common = counts.where(F.col("word").isNotNull() & (F.col("n") * most >= (total.n if total else 0)))
+    table = common.select("word").mapInArrow(pieces, "hash long, pieces long").toArrow()
+    hashes = table.column("hash").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], table.column("pieces").to_numpy()[order]
+
+
+def count_tokens(documents: DataFrame, tokenizer_file: str, most_common: int = COMMON) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) for every row of ``documents``; null and empty texts have 0 of both.
 
-    Each distinct word of the corpus is tokenized once, by the task that owns
-    its bucket, and multiplied with its frequency in every document.  Repeated
-    or null ids keep one row for each row given.
+    Every task knows the piece counts of the common pre-tokens.  The frequencies
+    of the others go to the task that owns the pre-token and encodes it once; none
+    of them has enough rows to burden one task.  Repeated or null ids keep one row
+    for each row given.
     """
-    buckets = BUCKETS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _word_frequencies(buckets, batches)
-
-    def count(blocks: pa.Table) -> pa.Table:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = _tokenizers.get(tokenizer_file) or _tokenizers.setdefault(tokenizer_file, Tokenizer.from_file(tokenizer_file))
-        listed = blocks.column("words").combine_chunks()
-        coded = pc.dictionary_encode(listed.flatten())
-        words = [w.decode(errors="replace") for w in coded.dictionary.to_pylist()]
-        pieces = [len(e) for i in range(0, len(words), ENCODE_AT_ONCE) for e in tokenizer.encode_batch_fast(words[i : i + ENCODE_AT_ONCE], add_special_tokens=False)]
-        pieces = np.array(pieces, np.int64)[coded.indices.to_numpy()] if words else np.zeros(0, np.int64)
-        rows, doc_ids, n_bytes, n_tokens, at = [], [], [], [], 0
-        for block in blocks.select(["first", "doc_ids", "n_bytes", "word", "doc", "n"]).to_pylist():
-            word, doc, n = (np.frombuffer(block[c], "<u4") for c in ("word", "doc", "n"))
-            sums = np.bincount(doc, pieces[at + word] * n).astype(np.int64) if len(word) else np.zeros(0, np.int64)
-            at += int(word.max()) + 1 if len(word) else 0
-            own = np.arange(len(block["doc_ids"])) if block["doc_ids"] else np.flatnonzero(sums)
-            rows.append(own + block["first"])
-            doc_ids += block["doc_ids"] or [None] * len(own)
-            n_bytes += block["n_bytes"] or [None] * len(own)
-            n_tokens.append(np.zeros(len(own), np.int64) if block["doc_ids"] else sums[own])
-        arrays = [pa.array(np.concatenate(rows), pa.int64()), pa.array(doc_ids, pa.int64()), pa.array(n_bytes, pa.int64()), pa.array(np.concatenate(n_tokens), pa.int64())]
-        return pa.table(arrays, names=["row", "doc_id", "n_bytes", "n_tokens"])
-
-    blocks = documents.select("doc_id", "text").mapInArrow(frequencies, BLOCKS)
-    parts = blocks.groupBy("bucket").applyInArrow(count, "row long, doc_id long, n_bytes long, n_tokens long")
+    common = documents.sparkSession.sparkContext.broadcast(common_pieces(documents, tokenizer_file, most_common))
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, pieces = (np.append(a, a.dtype.type(0)) for a in common.value)
+        row = TaskContext.get().partitionId() << 40
+        for batch in text_slices(batches):
+            found, size = PreTokens(batch.column("text")), batch.num_rows
+            distinct, examples, which = np.unique(found.hashes(), return_index=True, return_inverse=True)
+            at = np.searchsorted(hashes[:-1], distinct)
+            known = (hashes[at] == distinct) & (at < len(hashes) - 1)
+            sums = np.append(0, np.cumsum(np.where(known, pieces[at], 0)[which]))[found.first]
+            rare = np.flatnonzero(~known[which])
+            docs = np.searchsorted(found.first, rare, side="right") - 1
+            pairs, n = np.unique(which[rare] * size + docs, return_counts=True)
+            word, doc = np.divmod(pairs, size)
+            needed, listed = np.unique(word, return_inverse=True)
+            rows, none = row + np.arange(size), pa.nulls(len(pairs), pa.int64())
+            words = pa.array(found.texts(examples[needed]), pa.string()).take(pa.array(listed))
+            own = [pa.array(rows), pa.array(rows), batch.column("doc_id").cast(pa.int64()), pa.array(np.diff(found.offsets)), pa.nulls(size, pa.string()), pa.array(np.diff(sums))]
+            yield pa.RecordBatch.from_arrays(own, schema=FREQUENCIES)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct[word].view(np.int64)), pa.array(row + doc), none, none, words, pa.array(n)], schema=FREQUENCIES)
+            row += size
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _joined(batches):
+            n_pieces = text_ids(tokenizer_file).count(table.column("word"))
+            own = table.column("word").is_null().to_numpy(zero_copy_only=False)
+            n_tokens = table.column("n").to_numpy() * np.where(own, 1, n_pieces)
+            yield pa.RecordBatch.from_arrays([*(table.column(c) for c in ("row", "doc_id", "n_bytes")), pa.array(n_tokens)], ["row", "doc_id", "n_bytes", "n_tokens"])
+
+    frequencies = documents.select("doc_id", "text").mapInArrow(split, "key long, row long, doc_id long, n_bytes long, word string, n long")
+    parts = frequencies.repartition("key").mapInArrow(count, "row long, doc_id long, n_bytes long, n_tokens long")
     return parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens")).drop("row")
 
 
-_tokenizers: dict = {}
+def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join small batches into ones of about ``ROWS_AT_ONCE`` rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= ROWS_AT_ONCE:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,10 @@ def encoded(name):
 
 def test_token_counts_equal_the_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    found = {r.doc_id: r.n_tokens for r in count_tokens(documents(spark, TEXTS), path).collect()}
-    assert found == {i: len(ids) for i, ids in enumerate(encoded("word_bpe_49k.json"))}
+    for most_common in (1, 10, 1000):
+        found = {r.doc_id: (r.n_bytes, r.n_tokens) for r in count_tokens(documents(spark, TEXTS), path, most_common).collect()}
+        assert found == {i: (len((TEXTS[i] or "").encode()), len(ids)) for i, ids in enumerate(encoded("word_bpe_49k.json"))}
+    assert count_tokens(documents(spark, TEXTS).limit(0), path).count() == 0
 
 
 def test_token_files_round_trip(spark, scratch_dir):
