@@ -34,7 +34,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, path: str, end_
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_ids(tokenizer_file, spaces_matter=True), np.array([end_id], "<u4").tobytes()
+        encoder, end = word_ids(tokenizer_file), np.array([end_id], "<u4").tobytes()
         part, segment, size = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int | None] = []
         texts: list[bytes] = []

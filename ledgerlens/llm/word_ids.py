@@ -16,25 +16,22 @@ ENCODE_AT_ONCE = 20_000
 
 
 class WordIds:
-    """Encode texts with a tokenizer file, word by word, each distinct word once.
+    """Encode texts with a byte-level tokenizer file, word by word, each distinct word once.
 
     Texts are cut before single blanks that follow a character other than white
-    space.  Neither the byte-level nor the word-end vocabularies have a token
-    across such a place, so the ids equal those of the whole text.
+    space.  Byte-level vocabularies have no token across such a place, so the ids
+    equal those of the whole text.
     """
 
-    def __init__(self, path: str, spaces_matter: bool) -> None:
+    def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.spaces_matter = spaces_matter
         self.known: dict[bytes, bytes] = {}
 
     def split(self, text: bytes) -> list[bytes]:
         """Pieces of the text that can be encoded apart from each other."""
-        if not self.spaces_matter:
-            return text.replace(b"\n", b" ").split(b" ")
         if BLANK_AFTER_SPACE.search(text):
             return CUT.split(text)
         first, *rest = text.split(b" ")
@@ -58,12 +55,11 @@ class WordIds:
         return [b"".join([known[w] for w in words]) for words in split]
 
 
-_encoders: dict[tuple[str, bool], WordIds] = {}
+_encoders: dict[str, WordIds] = {}
 
 
-def word_ids(path: str, spaces_matter: bool) -> WordIds:
+def word_ids(path: str) -> WordIds:
     """The encoder of this Python worker for a tokenizer file, kept between tasks."""
-    key = (path, spaces_matter)
-    if key not in _encoders:
-        _encoders[key] = WordIds(path, spaces_matter)
-    return _encoders[key]
+    if path not in _encoders:
+        _encoders[path] = WordIds(path)
+    return _encoders[path]
