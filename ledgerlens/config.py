@@ -153,6 +153,4 @@ RANDOM_STATE = 42
 TEST_SIZE = 0.25
 FOREST_TREES = 300
 FOREST_MAX_DEPTH = 30
-# Training rows that a forest is fitted on, about; the logistic model uses all.
-FOREST_TRAIN_ROWS = 200_000
 LOGISTIC_MAX_ITER = 1000

@@ -1,23 +1,19 @@
-"""Missed-payment models: feature assembly, exact stratified split, MLlib fits, reports."""
+"""Missed-payment models: feature assembly, exact stratified split, model fits, reports."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.config import FOREST_MAX_DEPTH, FOREST_TRAIN_ROWS, FOREST_TREES, LOGISTIC_MAX_ITER, RANDOM_STATE, TEST_SIZE
+from ledgerlens.config import FOREST_MAX_DEPTH, FOREST_TREES, LOGISTIC_MAX_ITER, RANDOM_STATE, TEST_SIZE
 from ledgerlens.operators.cleaning import q
 from ledgerlens.operators.encoding import FEATURES
+from ledgerlens.operators.forest import Forest, grow_forest
 
 ROWS_PER_TRAINING_PARTITION = 100_000
 
@@ -119,20 +115,6 @@ def stable_layout(df: DataFrame, key_columns: Sequence[str], partitions: int | N
     return df.repartition(n, *keys).sortWithinPartitions(*keys)
 
 
-def training_sample(
-    train: DataFrame, key_columns: Sequence[str], max_rows: int = FOREST_TRAIN_ROWS, seed: int = RANDOM_STATE
-) -> DataFrame:
-    """About ``max_rows`` of the training rows, or all when there are fewer.
-
-    The trees of a forest grow with the rows they are fitted on and are held on
-    Spark's driver, so the rows need a bound.  They are chosen by a seeded hash
-    of their key: the same rows on every run.
-    """
-    share = min(1.0, max_rows / max(train.count(), 1))
-    place = F.pmod(F.xxhash64(F.lit(seed), F.lit("forest"), *[q(k) for k in key_columns]), F.lit(1_000_000))
-    return train.where(place < share * 1_000_000)
-
-
 def fit_logistic(train: DataFrame, max_iter: int = LOGISTIC_MAX_ITER) -> LogisticRegressionModel:
     """L2-regularised logistic regression: minimises sum of log-losses + 1/2 |w|^2.
 
@@ -160,31 +142,12 @@ def fit_forest(
     max_depth: int = FOREST_MAX_DEPTH,
     seed: int = RANDOM_STATE,
     max_bins: int = 128,
-    max_memory_mb: int = 2048,
-) -> RandomForestClassificationModel:
-    """Random forest: Gini impurity, bootstrap samples, sqrt(features) per split, deep trees.
+) -> Forest:
+    """Random forest: Gini impurity, bootstrap samples of all rows, sqrt(features) per split, deep trees.
 
-    Deep trees are grown level by level; ``max_memory_mb`` bounds the split
-    statistics gathered per pass over the data, so a larger budget grows more
-    nodes per pass and needs fewer passes.  Caching each row's node id saves
-    re-walking the trees on every pass.  Neither changes the fitted model.
+    Deep trees grow with the rows, so they are grown and stay in Spark tasks.
     """
-    rf = RandomForestClassifier(
-        featuresCol=FEATURES,
-        labelCol="label",
-        numTrees=num_trees,
-        maxDepth=max_depth,
-        impurity="gini",
-        featureSubsetStrategy="sqrt",
-        bootstrap=True,
-        subsamplingRate=1.0,
-        maxBins=max_bins,
-        maxMemoryInMB=max_memory_mb,
-        cacheNodeIds=True,
-        checkpointInterval=10,
-        seed=seed,
-    )
-    return rf.fit(train)
+    return grow_forest(train, num_trees, max_depth, max_bins, seed)
 
 
 def logistic_coefficients(model: LogisticRegressionModel, names: Sequence[str]) -> DataFrame:
@@ -196,9 +159,9 @@ def logistic_coefficients(model: LogisticRegressionModel, names: Sequence[str])
     return SparkSession.getActiveSession().createDataFrame(rows, "feature string, coefficient double, odds_ratio double, rank int")
 
 
-def forest_importances(model: RandomForestClassificationModel, names: Sequence[str]) -> DataFrame:
+def forest_importances(model: Forest, names: Sequence[str]) -> DataFrame:
     """``feature`` and normalised impurity ``importance`` (sums to 1)."""
-    imp = model.featureImportances.toArray()
+    imp = model.importances()
     rows = [(f, float(imp[i]) if i < len(imp) else 0.0) for i, f in enumerate(names)]
     return SparkSession.getActiveSession().createDataFrame(rows, "feature string, importance double")
 
@@ -206,7 +169,7 @@ def forest_importances(model: RandomForestClassificationModel, names: Sequence[s
 def score(
     test: DataFrame,
     lr_model: LogisticRegressionModel,
-    rf_model: RandomForestClassificationModel,
+    rf_model: Forest,
     key_columns: Sequence[str],
     label: str,
 ) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, RANDOM_STATE, TEST_SIZE
 from ledgerlens.operators.encoding import Encoding, assemble_features, feature_names, fit_encoding, long_features, one_hot_long
+from ledgerlens.operators.forest import Forest
 from ledgerlens.operators.models import (
     classification_report,
     fit_forest,
@@ -20,7 +21,6 @@ from ledgerlens.operators.models import (
     score,
     stable_layout,
     stratified_split,
-    training_sample,
 )
 from ledgerlens.operators.reports import top_k
 from ledgerlens.plans.retention import model_dataset_frame
@@ -107,7 +107,7 @@ class TrainedModels:
     train: DataFrame
     test: DataFrame
     logistic: LogisticRegressionModel | None
-    forest: RandomForestClassificationModel | None
+    forest: Forest | None
 
 
 def train_models(
@@ -123,7 +123,7 @@ def train_from_inputs(inputs: ModelInputs, *, logistic: bool = True, forest: boo
     train = training_rows(split.where(~F.col("is_test")), inputs.encoding)
     test = assemble_features(split.where("is_test"), inputs.encoding, LABEL)
     return TrainedModels(
-        inputs, split, train, test, fit_logistic(train) if logistic else None, fit_forest(training_sample(train, KEYS)) if forest else None
+        inputs, split, train, test, fit_logistic(train) if logistic else None, fit_forest(train) if forest else None
     )
 
 

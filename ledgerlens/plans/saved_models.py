@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.config import LABEL
 from ledgerlens.operators.encoding import Encoding, assemble_features
-from ledgerlens.operators.models import fit_forest, fit_logistic, score, training_sample
+from ledgerlens.operators.forest import Forest
+from ledgerlens.operators.models import fit_forest, fit_logistic, score
 from ledgerlens.operators.retention import build_client_summary, build_model_dataset, client_class_features
 from ledgerlens.plans.modelling import KEYS, complete_rows, model_inputs, training_rows
 from ledgerlens.plans.primary import build_weighted_transactions, clean_checkout, clean_links, clean_payments
@@ -22,7 +23,7 @@ from ledgerlens.sources.tables import path_exists, table_dir
 class SavedModels:
     encoding: Encoding
     logistic: LogisticRegressionModel
-    forest: RandomForestClassificationModel
+    forest: Forest
 
     def save(self, folder: str) -> None:
         """Write models and encoding below ``folder``; the layout comes last and marks them complete."""
@@ -44,7 +45,7 @@ def load_models(spark: SparkSession, folder: str) -> SavedModels | None:
         return None
     layout = spark.read.parquet(f"{folder}/layout").first()
     encoding = Encoding(tuple(layout["numeric"]), tuple(layout["categorical"]), tuple(layout["sizes"]), spark.read.parquet(f"{folder}/vocabulary"), layout["small"])
-    return SavedModels(encoding, LogisticRegressionModel.load(f"{folder}/logistic"), RandomForestClassificationModel.load(f"{folder}/forest"))
+    return SavedModels(encoding, LogisticRegressionModel.load(f"{folder}/logistic"), Forest.load(spark, f"{folder}/forest"))
 
 
 def client_models(spark: SparkSession, data_dir: str) -> SavedModels:
@@ -58,7 +59,7 @@ def client_models(spark: SparkSession, data_dir: str) -> SavedModels:
     if saved is None:
         inputs = model_inputs(spark, data_dir)
         rows = training_rows(inputs.kept, inputs.encoding)
-        SavedModels(inputs.encoding, fit_logistic(rows), fit_forest(training_sample(rows, KEYS))).save(folder)
+        SavedModels(inputs.encoding, fit_logistic(rows), fit_forest(rows)).save(folder)
         saved = load_models(spark, folder)
     return saved
 

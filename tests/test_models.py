@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.encoding import assemble_features, fit_encoding
+from ledgerlens.operators.forest import Forest, grow_forest
 from ledgerlens.operators.models import (
     classification_report,
     fit_forest,
@@ -96,6 +97,21 @@ def test_forest_recovers_planted_signal(spark):
     assert pred == 300
 
 
+def test_forest_branches_are_split_over_tasks_and_saved(spark, scratch_dir):
+    df = _toy(spark, n=1200).repartition(3, "k")
+    data = assemble_features(df, fit_encoding(df, ["a", "b"], ["c"]), "missed")
+    forest = grow_forest(data, trees=15, depth=30, max_bins=128, seed=42, branch_rows=200)
+    assert all(len(splits) >= 5 for splits in forest.splits.values())
+    assert forest.branches.count() == sum(len(splits) + 1 for splits in forest.splits.values())
+    assert forest.importances().sum() == pytest.approx(1.0)
+    predicted = {r["k"]: r["prediction"] for r in forest.transform(data).collect()}
+    right = sum(predicted[r["k"]] == r["missed"] for r in df.collect())
+    assert len(predicted) == 1200 and right > 0.9 * 1200
+    forest.save(scratch_dir + "/forest")
+    again = Forest.load(spark, scratch_dir + "/forest").transform(data).collect()
+    assert {r["k"]: r["prediction"] for r in again} == predicted
+
+
 def test_classification_report_zero_denominators(spark):
     scored = spark.createDataFrame([(1, 1), (1, 1), (0, 1)], "y int, p int")
     rows = {r["label"]: r for r in classification_report(scored, "y", {"m": "p"}).collect()}
