@@ -39,7 +39,7 @@ def export_folder(sf0001, scratch_dir):
     live = os.path.join(scratch_dir, "exports")
     os.makedirs(live)
     for name in ("checkout_sessions", "payment_links"):
-        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), os.path.join(live, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(sf0001, f"{name}.parquet"), os.path.join(live, f"{name}.parquet"))
     files = {
         "payments": _split(os.path.join(sf0001, "payments.parquet"), os.path.join(staged, "payments"), 4),
         "payment_refresh": _split(os.path.join(sf0001, "payment_refresh.parquet"), os.path.join(staged, "refresh"), 2),
