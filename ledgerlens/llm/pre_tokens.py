@@ -93,10 +93,13 @@ class PreTokenEncoder:
 
 
 class TextIds:
-    """Ids of whole texts, from a table of the pre-tokens that this worker has met."""
+    """Ids of whole texts, from a table of the pre-tokens that this worker has met.
 
-    def __init__(self, path: str) -> None:
-        self.encoder = PreTokenEncoder(path)
+    ``split`` finds the pre-tokens of a text column, and ``encoder`` gives their ids.
+    """
+
+    def __init__(self, path: str, encoder: type = PreTokenEncoder, split: type = PreTokens) -> None:
+        self.encoder, self.split = encoder(path), split
         self.forget()
 
     def forget(self) -> None:
@@ -115,7 +118,7 @@ class TextIds:
 
     def look_up(self, column: pa.Array) -> tuple[PreTokens, np.ndarray]:
         """The pre-tokens of a text column, and the place of each in this table."""
-        found = PreTokens(column)
+        found = self.split(column)
         distinct, examples, which = np.unique(found.hashes(), return_index=True, return_inverse=True)
         if len(self.hashes) > KEPT:
             self.forget()

@@ -34,22 +34,22 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, path: str, end_
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_ids(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder = word_ids(tokenizer_file)
         part, segment, size = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int | None] = []
-        texts: list[bytes] = []
+        texts: list[np.ndarray] = []
 
         def close() -> pa.RecordBatch:
-            blocks = encode_blocks(np.frombuffer(b"".join(texts), "<u4"))
-            row = (part, segment, size, doc_ids, [len(t) // 4 for t in texts], blocks)
+            row = (part, segment, size, doc_ids, [len(t) for t in texts], encode_blocks(np.concatenate(texts)))
             return pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip(row, SEGMENT_TYPES)], [c.split()[0] for c in SEGMENTS.split(", ")])
 
         for batch in text_slices(batches):
-            encoded = encoder.encode(batch.column("text").cast(pa.large_binary()).to_pylist())
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
+            ids, edges = encoder.encode(batch.column("text"))
+            ids, edges = np.insert(ids, edges[1:], end_id), edges + np.arange(len(edges))
+            for doc_id, start, end in zip(batch.column("doc_id").to_pylist(), edges[:-1].tolist(), edges[1:].tolist()):
                 doc_ids.append(doc_id)
-                texts.append(ids + end)
-                size += len(ids) // 4 + 1
+                texts.append(ids[start:end])
+                size += end - start
                 if size >= SEGMENT_IDS:
                     yield close()
                     doc_ids, texts, segment, size = [], [], segment + 1, 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -56,6 +57,24 @@ def test_blocks_round_trip_and_refuse_damage():
         decode_blocks([blocks[0], bytes(damaged), *blocks[2:]])
 
 
+def test_blocks_of_several_calls_are_read_together_and_none_may_be_missing():
+    rng = np.random.default_rng(1)
+    parts = [rng.zipf(1.3, n) % 50000 for n in (5000, 1, 70000)]
+    blocks = [block for part in parts for block in encode_blocks(part)]
+    assert (decode_blocks(blocks) == np.concatenate(parts)).all()
+    with pytest.raises(ValueError, match="incomplete"):
+        decode_blocks(blocks[:-1])
+
+
+def test_coding_takes_little_more_time_than_general_compression():
+    ids = np.random.default_rng(2).zipf(1.2, 1 << 20) % 50000
+    started = time.process_time()
+    zlib.compress(ids.astype("<u4").tobytes(), 6)
+    compressed = time.process_time()
+    assert (decode_blocks(encode_blocks(ids)) == ids).all()
+    assert time.process_time() - compressed < 4 * (compressed - started)
+
+
 def test_packing_keeps_every_id_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = pack_documents(documents(spark, TEXTS), path).collect()
